@@ -122,3 +122,31 @@ def read_version(spark: SparkSession, table_dir: str) -> DataFrame:
     if head is None:
         raise FileNotFoundError(f"no version committed in {table_dir}")
     return spark.read.parquet(head.data)
+
+
+def committed_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Committed data folders of every dataset matching the glob ``pattern``.
+
+    Only the small commit markers are read; the result lists one folder per dataset.
+    """
+    try:
+        markers = (spark.read.schema(COMMIT_SCHEMA).json(f"{pattern}/_commit-*")
+                   .select("attempt", F.col("_metadata.file_path").alias("path")).collect())
+    except AnalysisException:
+        return []
+    chosen: dict[str, str] = {}
+    for m in markers:
+        if not m.attempt:
+            continue
+        dataset = m.path.split("/_commit-")[0]
+        if dataset not in chosen or m.attempt < chosen[dataset]:
+            chosen[dataset] = m.attempt
+    return [f"{d}/{a}" for d, a in sorted(chosen.items())]
+
+
+def read_committed_many(spark: SparkSession, pattern: str, schema: str) -> DataFrame:
+    """Union of the committed data of every dataset matching ``pattern`` (empty when none)."""
+    paths = committed_paths(spark, pattern)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

@@ -1,12 +1,14 @@
 """Session settings and the shared working folder.
 
 Jobs that write intermediate or final datasets put them under the folder the cluster names in
-``spark.checkpoint.dir``. The library never invents a machine-local folder: when the setting is
-missing, callers must pass an explicit output path.
+``spark.checkpoint.dir``. On a cluster the library never invents a machine-local folder: when the
+setting is missing, callers must pass an explicit output path. Only a local-mode session falls
+back to a temporary folder on this machine.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +21,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # streaming state on local disk with checkpointed changelogs instead of executor memory
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -33,17 +38,31 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow",
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (session conf or context)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (session conf or context).
+
+    A session in local mode without the setting gets one fresh temporary folder per
+    application, since everything then runs on this machine. A cluster session must name a
+    shared folder; without it the jobs refuse to run rather than write to one node's disk.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
             root = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect sessions have no SparkContext
+        except Exception:
             root = None
     if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; set it to a shared folder or pass an output path")
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; set it to a shared folder or pass an output path")
+        app = spark.conf.get("spark.app.id", "app")
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="ledgerflow-")
+        root = _LOCAL_ROOTS[app]
     return root.rstrip("/")
 
 
