@@ -246,8 +246,11 @@ def current_account_state(original: DataFrame, appended: DataFrame) -> DataFrame
 
     ``original`` is the decoded state log; ``appended`` holds ``record_time, key, id, saldo``
     records written by the typed application. Appended records come after every stored one.
+    Stored records are read with the typed model, as the application reads them: tombstones and
+    objects with a string id and an integer saldo; other records are skipped.
     """
-    old = original.filter(F.col("is_null") | (F.col("is_object") & F.col("saldo").isNotNull()))
+    old = original.filter(F.col("is_null") | (F.col("is_object") & F.col("id").isNotNull()
+                                              & F.col("saldo").isNotNull()))
     old = old.select("key", "record_time", F.lit(0).alias("segment"), "partition", "offset",
                      "is_null", "id", "saldo")
     new = appended.select("key", "record_time", F.lit(1).alias("segment"), "partition", "offset",
