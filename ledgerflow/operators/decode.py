@@ -19,6 +19,22 @@ ENVELOPE_KEEP = ["partition", "offset", "record_time", "key"]
 ATM_EVENT_COLUMNS = ENVELOPE_KEEP + ["account", "timestamp", "withdrawn", "deposit"]
 
 
+PARSED = "_parsed"
+
+
+def _decoded(log: DataFrame, keep: list[str], parsed: Column, fields) -> DataFrame:
+    """``keep`` columns plus decoded fields, with the JSON parsed exactly once per record.
+
+    ``parsed`` is the parse expression; ``fields(p)`` builds the output columns from the parsed
+    column ``p``. The parse is its own projected column, and the fields pass through a one-row
+    generator: otherwise the optimizer would copy the parse into every later filter on a decoded
+    field (filters are pushed below projections), parsing each record twice, while a
+    generator's output cannot be pushed below it.
+    """
+    staged = log.select(*dict.fromkeys([*keep, "value"]), parsed.alias(PARSED))
+    return staged.select(*keep, F.inline(F.array(F.struct(*fields(F.col(PARSED))))))
+
+
 def _status(value: Column, parsed: Column) -> Column:
     """Quarantine reason of a record: 'null_value', 'not_json' or NULL when it decodes."""
     return (F.when(value.isNull(), F.lit("null_value"))
@@ -27,15 +43,14 @@ def _status(value: Column, parsed: Column) -> Column:
 
 def parse_atm_events(log: DataFrame) -> DataFrame:
     """ATM event records with their decoded payload and a ``status`` (NULL when decodable)."""
-    p = J.parse_object(F.col("value"), ATM_EVENT_FIELDS)
-    return log.select(
-        *ENVELOPE_KEEP, "value",
+    parsed = J.parse_object(F.col("value"), ATM_EVENT_FIELDS)
+    return _decoded(log, ENVELOPE_KEEP + ["value"], parsed, lambda p: [
         _status(F.col("value"), p).alias("status"),
         J.as_string(p["account"]).alias("account"),
         J.as_integer(p["timestamp"]).alias("timestamp"),
         J.txn_struct(p["withdrawn"]).alias("withdrawn"),
         J.txn_struct(p["deposit"]).alias("deposit"),
-    )
+    ])
 
 
 def decode_atm_events(log: DataFrame) -> DataFrame:
@@ -65,16 +80,15 @@ def decode_ledger_log(log: DataFrame, keep_invalid: bool = False) -> DataFrame:
     NULL and non-object values are skipped unless ``keep_invalid``, in which case they stay with
     ``is_object`` false and NULL fields.
     """
-    p = J.parse_object(F.col("value"), LEDGER_FIELDS)
-    rows = log.select(
-        *ENVELOPE_KEEP,
+    parsed = J.parse_object(F.col("value"), LEDGER_FIELDS)
+    rows = _decoded(log, ENVELOPE_KEEP, parsed, lambda p: [
         (F.col("value").isNotNull() & J.is_object_parse(p)).alias("is_object"),
         J.as_string(p["account"]).alias("account"),
         J.as_integer(p["timestamp"]).alias("timestamp"),
         J.as_integer(p["amount"]).alias("amount"),
         J.as_string(p["atm"]).alias("atm"),
         J.as_string(p["transaction"]).alias("transaction"),
-    )
+    ])
     return rows if keep_invalid else rows.filter("is_object").drop("is_object")
 
 
@@ -133,30 +147,26 @@ def validate_typed_events(log: DataFrame) -> DataFrame:
     not_json, unknown_field, missing_id, missing_timestamp, no_transaction, bad_transaction.
     The record key is not checked. Landing copies are kept.
     """
-    m = J.parse_map(F.col("value"))
-    w, d = m["withdrawn"], m["deposit"]
-    unknown = (_unknown_keys(F.map_keys(m), TYPED_EVENT_FIELDS)
-               | _unknown_keys(J.object_keys(w), TXN_FIELDS)
-               | _unknown_keys(J.object_keys(d), TXN_FIELDS))
-    id_ = J.as_string(m["id"])
-    ts = J.as_integer(m["timestamp"])
-    w_present, d_present = _present(w), _present(d)
-    bad_txn = (w_present & ~_txn_ok(w)) | (d_present & ~_txn_ok(d))
-    reason = (F.when(m.isNull(), F.lit("not_json"))
-              .when(unknown, F.lit("unknown_field"))
-              .when(id_.isNull(), F.lit("missing_id"))
-              .when(ts.isNull(), F.lit("missing_timestamp"))
-              .when(~w_present & ~d_present, F.lit("no_transaction"))
-              .when(bad_txn, F.lit("bad_transaction")))
-    return log.select(
-        *ENVELOPE_KEEP,
-        reason.isNull().alias("valid"),
-        reason.alias("reason"),
-        id_.alias("id"),
-        ts.alias("timestamp"),
-        J.txn_struct(w).alias("withdrawn"),
-        J.txn_struct(d).alias("deposit"),
-    )
+    def fields(m: Column) -> list[Column]:
+        w, d = m["withdrawn"], m["deposit"]
+        unknown = (_unknown_keys(F.map_keys(m), TYPED_EVENT_FIELDS)
+                   | _unknown_keys(J.object_keys(w), TXN_FIELDS)
+                   | _unknown_keys(J.object_keys(d), TXN_FIELDS))
+        id_ = J.as_string(m["id"])
+        ts = J.as_integer(m["timestamp"])
+        w_present, d_present = _present(w), _present(d)
+        bad_txn = (w_present & ~_txn_ok(w)) | (d_present & ~_txn_ok(d))
+        reason = (F.when(m.isNull(), F.lit("not_json"))
+                  .when(unknown, F.lit("unknown_field"))
+                  .when(id_.isNull(), F.lit("missing_id"))
+                  .when(ts.isNull(), F.lit("missing_timestamp"))
+                  .when(~w_present & ~d_present, F.lit("no_transaction"))
+                  .when(bad_txn, F.lit("bad_transaction")))
+        return [reason.isNull().alias("valid"), reason.alias("reason"), id_.alias("id"),
+                ts.alias("timestamp"), J.txn_struct(w).alias("withdrawn"),
+                J.txn_struct(d).alias("deposit")]
+
+    return _decoded(log, ENVELOPE_KEEP, J.parse_map(F.col("value")), fields)
 
 
 def valid_typed_events(log: DataFrame) -> DataFrame:
@@ -173,14 +183,13 @@ def decode_account_state(log: DataFrame) -> DataFrame:
 
     ``is_null`` marks a tombstone (NULL value); ``is_object`` a JSON object value.
     """
-    p = J.parse_object(F.col("value"), ("id", "saldo"))
-    return log.select(
-        *ENVELOPE_KEEP,
+    parsed = J.parse_object(F.col("value"), ("id", "saldo"))
+    return _decoded(log, ENVELOPE_KEEP, parsed, lambda p: [
         F.col("value").isNull().alias("is_null"),
         (F.col("value").isNotNull() & J.is_object_parse(p)).alias("is_object"),
         J.as_string(p["id"]).alias("id"),
         J.as_integer(p["saldo"]).alias("saldo"),
-    )
+    ])
 
 
 def decode_atm_state(log: DataFrame) -> DataFrame:
@@ -189,18 +198,15 @@ def decode_atm_state(log: DataFrame) -> DataFrame:
     ``is_null`` marks a removal (NULL value); ``is_object`` a JSON object value. Unknown fields
     are ignored; a wrongly typed or missing field is NULL.
     """
-    p = J.parse_object(F.col("value"), ("zip", "city", "coordinate"))
-    coord = p["coordinate"]
-    lat = F.when(J.is_object(coord), J.as_decimal(J.member(coord, "latitude"),
-                                                   COORDINATE_TYPE.precision, COORDINATE_TYPE.scale))
-    lon = F.when(J.is_object(coord), J.as_decimal(J.member(coord, "longitude"),
-                                                   COORDINATE_TYPE.precision, COORDINATE_TYPE.scale))
-    return log.select(
-        *ENVELOPE_KEEP,
-        F.col("value").isNull().alias("is_null"),
-        (F.col("value").isNotNull() & J.is_object_parse(p)).alias("is_object"),
-        J.as_string(p["zip"]).alias("zip"),
-        J.as_string(p["city"]).alias("city"),
-        lat.alias("latitude"),
-        lon.alias("longitude"),
-    )
+    def fields(p: Column) -> list[Column]:
+        coord = p["coordinate"]
+        prec, scale = COORDINATE_TYPE.precision, COORDINATE_TYPE.scale
+        lat = F.when(J.is_object(coord), J.as_decimal(J.member(coord, "latitude"), prec, scale))
+        lon = F.when(J.is_object(coord), J.as_decimal(J.member(coord, "longitude"), prec, scale))
+        return [F.col("value").isNull().alias("is_null"),
+                (F.col("value").isNotNull() & J.is_object_parse(p)).alias("is_object"),
+                J.as_string(p["zip"]).alias("zip"), J.as_string(p["city"]).alias("city"),
+                lat.alias("latitude"), lon.alias("longitude")]
+
+    return _decoded(log, ENVELOPE_KEEP,
+                    J.parse_object(F.col("value"), ("zip", "city", "coordinate")), fields)

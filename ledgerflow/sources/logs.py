@@ -21,9 +21,30 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the landed log ``name`` from ``tables_dir`` with the envelope schema."""
-    return spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, name))
+def read_log(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read the landed log ``name`` from ``tables_dir`` with the envelope schema.
+
+    With ``spread`` an under-partitioned scan is spread first (see ``spread_records``).
+    """
+    log = spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, name))
+    return spread_records(log) if spread else log
+
+
+def spread_records(log: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Hash-partition the records by id when the scan has fewer partitions than the cluster
+    has cores, so that JSON decoding uses every core.
+
+    A large log spread over many files and row groups already scans in enough tasks and is
+    left alone (no shuffle). A log stored as a few large row groups would otherwise be parsed
+    by a few tasks. Partitioning by ``partition, offset`` keeps landing copies together, so
+    the de-duplication that follows needs no further exchange. Filters and column pruning
+    still reach the Parquet scan below the exchange.
+    """
+    spark = log.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() >= target:
+        return log
+    return log.repartition(target, *RECORD_ID)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -31,13 +52,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def distinct_records(df: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
-    """Keep one row per record id (default ``partition, offset``).
-
-    Landing copies are exact copies, so any one of them represents the record. The shuffle is
-    keyed by the record id, which is close to unique, so no key is hot. Apply it after decoding
-    and projecting so that the shuffle carries typed columns rather than raw JSON text.
+    """Keep one row per record id (``id_cols``, default ``partition, offset``).
+
+    Landing copies are exact copies of the whole row, and decoding is deterministic, so rows
+    with the same id are identical and removing duplicate rows keeps exactly one row per id.
+    Grouping on every column keeps the aggregate hash-based and partially applied before the
+    shuffle (a ``first()`` per column would force a sort). The shuffle hashes on columns that
+    include the near-unique id, so no key is hot; input already partitioned by the id (see
+    ``spread_records``) is not shuffled again. Apply it after decoding and projecting so that
+    only the needed typed columns are carried. ``id_cols`` documents the record id; every row
+    must carry it.
     """
-    return df.dropDuplicates(id_cols or RECORD_ID)
+    missing = [c for c in (id_cols or RECORD_ID) if c not in df.columns]
+    if missing:
+        raise ValueError(f"rows lack the record id columns {missing}")
+    return df.distinct()
 
 
 def utc_instant(iso: str) -> Column:
