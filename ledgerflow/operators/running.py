@@ -38,14 +38,21 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     ``start``, when given, is a DataFrame of ``keys`` plus ``start`` holding each key's opening
     value (keys missing from it start at 0). Rows with a NULL key are dropped: they have no key
     to accumulate under. NULL values count as 0.
+
+    The rows are exchanged once, by key and bucket. The per-bucket totals are aggregated from
+    the same exchanged rows (already clustered, so no second exchange and no second pass over
+    the input), and only the small carry table is shuffled again for the join.
     """
     keys = list(keys)
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    rows = df.filter(not_null).withColumn("_bucket", bucket)
+    rows = _keyed(df, keys).withColumn("_bucket", F.coalesce(bucket.cast("long"), F.lit(-1).cast("long")))
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    summed = rows.withColumn("_within", F.sum(F.coalesce(F.col(value), F.lit(0))).over(within))
 
-    totals = rows.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_bucket_total"))
+    # A bucket's total is the running value at its last row. Reading it from the window output
+    # keeps both branches on the same exchanged rows, so the input is read and decoded once.
+    totals = summed.groupBy(*keys, "_bucket").agg(
+        F.max_by("_within", F.struct(*order)).alias("_bucket_total"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     carry = totals.select(*keys, "_bucket",
@@ -54,15 +61,18 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
         carry = (carry.join(start.select(*keys, F.col("start").alias("_start")), keys, "left")
                  .select(*keys, "_bucket", (F.col("_carry") + F.coalesce("_start", F.lit(0)))
                          .alias("_carry")))
-
-    within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    summed = rows.withColumn("_within", F.sum(F.coalesce(F.col(value), F.lit(0))).over(within))
     return (summed.join(carry, [*keys, "_bucket"])
             .withColumn(out, F.col("_carry") + F.col("_within"))
             .drop("_bucket", "_carry", "_within"))
 
 
+def _keyed(df: DataFrame, keys: list[str]) -> DataFrame:
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    return df.filter(not_null)
+
+
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
                   bucket: Column, prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<col>`` for each of ``cols``: the values of the previous row of the same key.
@@ -73,10 +83,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols
     ``bucket`` must never decrease along ``order``. Rows with a NULL key are dropped.
     """
     keys, order, cols = list(keys), list(order), list(cols)
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    rows = df.filter(not_null).withColumn("_bucket", bucket)
+    rows = _keyed(df, keys).withColumn("_bucket", F.coalesce(bucket.cast("long"), F.lit(-1).cast("long")))
     inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     rows = rows.withColumn("_first", F.row_number().over(inner) == 1)
     for c in cols:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import utc_day
 from ledgerflow.operators.running import DEFAULT_BUCKET_SECONDS, running_sum, time_bucket
-from ledgerflow.operators.tables import latest_per_key
 from ledgerflow.sources.logs import LOG_ORDER
 
 RUNNING_COLUMNS = ["partition", "offset", "key", "id", "saldo"]
@@ -48,13 +47,24 @@ def opening_balances(stored: DataFrame) -> DataFrame:
                          .otherwise(F.col("saldo")).alias("start"))
 
 
-def typed_final_balances(running: DataFrame, stored: DataFrame) -> DataFrame:
-    """The account state after the events: each key's last running row, else its stored state
-    when the account is not closed."""
-    last = latest_per_key(running, "key", ["id", "saldo"], order=LOG_ORDER)
+def typed_final_balances(valid_events: DataFrame, stored: DataFrame) -> DataFrame:
+    """The account state after the events: for a key with accepted events, its opening balance
+    plus the sum of its changes, with the id of its last event; for other keys, the stored state
+    unless the account is closed.
+
+    This equals the last row of the running balance per key, computed as one partially
+    aggregated ``groupBy`` (a hot key is pre-summed per task) instead of a running sum.
+    """
+    per_key = (valid_events.filter(F.col("key").isNotNull())
+               .groupBy("key")
+               .agg(F.sum(typed_change()).alias("change"),
+                    F.max_by("id", F.struct(*LOG_ORDER)).alias("id")))
+    start = opening_balances(stored)
+    touched = (per_key.join(start, "key", "left")
+               .select("key", "id", (F.coalesce("start", F.lit(0)) + F.col("change")).alias("saldo")))
     untouched = (stored.filter(~F.col("closed")).select("key", "id", "saldo")
-                 .join(last.select("key"), "key", "left_anti"))
-    return last.unionByName(untouched)
+                 .join(per_key.select("key"), "key", "left_anti"))
+    return touched.unionByName(untouched)
 
 
 def overdrawn_accounts(running: DataFrame) -> DataFrame:

@@ -321,7 +321,7 @@ def typed_balances_from_state(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def typed_final_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account state after applying the typed events on top of the stored state."""
-    return typed.typed_final_balances(_from_state(spark, tables_dir), _stored(spark, tables_dir))
+    return typed.typed_final_balances(_accepted(spark, tables_dir), _stored(spark, tables_dir))
 
 
 def overdrawn_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -249,7 +249,7 @@ def test_overdrawn_and_final_state(spark):
     over = typed.overdrawn_accounts(run).collect()
     assert [(r.key, r.min_saldo, r.first_negative, r.negative_events) for r in over] == [
         ("k", -20, ts(20), 1)]
-    final = rows(typed.typed_final_balances(run, stored))
+    final = rows(typed.typed_final_balances(decode.valid_typed_events(tlog), stored))
     assert final == [("k", "k", 80), ("m", "m", 1), ("z", "z", 9)]
     assert rows(tables.account_state_current(state)) == [("k", "k", 100), ("y", None, 4), ("z", "z", 9)]
 
