@@ -446,3 +446,104 @@ SELECT key, id, saldo FROM (
                                  "offset" DESC) AS rn
   FROM sdec WHERE closed OR saldo IS NOT NULL) WHERE rn = 1 AND NOT closed
 """
+
+SUBSCRIBE_ACCOUNT_BALANCE = ("SELECT * FROM (" + BALANCE_CHANGELOG
+                             + ") WHERE account = '4406120037'")
+
+SNAPSHOT_LIMIT = "SELECT * FROM (" + ACCOUNT_BALANCES + ") ORDER BY account LIMIT 10"
+
+ATM_MASTER_ASOF = "WITH" + _MASTER.replace(
+    "FROM mjs WHERE value IS NULL OR json_type(v) = 'OBJECT'",
+    "FROM mjs WHERE (value IS NULL OR json_type(v) = 'OBJECT')"
+    " AND record_time <= TIMESTAMPTZ '2026-03-16 00:00:00+00'") + """
+SELECT id, zip, city, latitude, longitude FROM master
+"""
+
+ATM_MASTER_HISTORY = "WITH" + _MASTER + """,
+hist AS (
+  SELECT key AS id, record_time AS valid_from,
+    lead(record_time) OVER (PARTITION BY key ORDER BY record_time, partition, "offset") AS valid_to,
+    is_null, zip, city, latitude, longitude
+  FROM mdec
+)
+SELECT id, valid_from, valid_to, zip, city, latitude, longitude FROM hist WHERE NOT is_null
+"""
+
+ENRICH_TRANSACTIONS_ASOF = "WITH" + _LEGS + "," + _MASTER + """,
+hist AS (
+  SELECT key AS id, record_time AS valid_from,
+    lead(record_time) OVER (PARTITION BY key ORDER BY record_time, partition, "offset") AS valid_to,
+    is_null, zip, city
+  FROM mdec
+)
+SELECT l.partition, l."offset", l.leg, l.account, l.amount,
+  CASE WHEN l.amount < 0 THEN 'withdrawn' WHEN l.amount > 0 THEN 'deposit' ELSE 'unknown' END
+    AS "transaction",
+  l.atm, coalesce(h.zip, '') || ' ' || coalesce(h.city, '') AS city
+FROM legs l LEFT JOIN (SELECT * FROM hist WHERE NOT is_null) h
+  ON l.atm = h.id AND h.valid_from <= l.record_time
+  AND (h.valid_to IS NULL OR h.valid_to > l.record_time)
+"""
+
+IMPOSSIBLE_TRAVEL = "WITH" + _LEGS + "," + _MASTER + """,
+located AS (
+  SELECT l.partition, l."offset", l.leg, l.account, l."timestamp", l.atm,
+         CAST(m.latitude AS DOUBLE) AS lat, CAST(m.longitude AS DOUBLE) AS lon
+  FROM legs l JOIN master m ON l.atm = m.id
+  WHERE l.account IS NOT NULL AND l."timestamp" IS NOT NULL
+    AND m.latitude IS NOT NULL AND m.longitude IS NOT NULL
+),
+paired AS (
+  SELECT *,
+    lag(partition) OVER w AS prev_partition, lag("offset") OVER w AS prev_offset,
+    lag(leg) OVER w AS prev_leg, lag("timestamp") OVER w AS prev_ts, lag(atm) OVER w AS prev_atm,
+    lag(lat) OVER w AS prev_lat, lag(lon) OVER w AS prev_lon
+  FROM located
+  WINDOW w AS (PARTITION BY account ORDER BY "timestamp", partition, "offset", leg)
+),
+measured AS (
+  SELECT *, 2 * 6371 * asin(sqrt(least(1.0,
+      pow(sin((radians(lat) - radians(prev_lat)) / 2), 2)
+      + cos(radians(prev_lat)) * cos(radians(lat))
+        * pow(sin((radians(lon) - radians(prev_lon)) / 2), 2)))) AS km,
+    ("timestamp" - prev_ts) / 1000.0 AS seconds
+  FROM paired WHERE prev_atm IS NOT NULL AND prev_atm <> atm
+)
+SELECT partition, "offset", leg, account, prev_partition, prev_offset, prev_leg, km, seconds
+FROM measured WHERE km > 50 AND (seconds = 0 OR km * 3600 / seconds > 900)
+"""
+
+_FROM_STATE = """,
+running AS (
+  SELECT a.partition, a."offset", a.record_time, a.key, a.id,
+    CAST(coalesce(CASE WHEN s.closed THEN 0 ELSE s.saldo END, 0)
+      + sum(change) OVER (PARTITION BY a.key ORDER BY a.record_time, a.partition, a."offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS saldo
+  FROM accepted a LEFT JOIN stored s ON a.key = s.key
+  WHERE a.key IS NOT NULL
+)"""
+
+OVERDRAWN_ACCOUNTS = "WITH" + _TYPED + "," + _STORED + _FROM_STATE + """
+SELECT key, min(saldo) AS min_saldo, arg_min(record_time, (record_time, partition, "offset")) AS first_negative,
+  count(*) AS negative_events
+FROM running WHERE saldo < 0 GROUP BY key
+"""
+
+TYPED_FINAL_BALANCES = "WITH" + _TYPED + "," + _STORED + _FROM_STATE + """,
+last AS (
+  SELECT key, id, saldo FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY record_time DESC, partition DESC,
+                                   "offset" DESC) AS rn FROM running) WHERE rn = 1
+)
+SELECT key, id, saldo FROM last
+UNION ALL
+SELECT key, id, saldo FROM stored WHERE NOT closed AND key NOT IN (SELECT key FROM last)
+"""
+
+REKEY_BY_ATM_TYPED = "WITH" + _TYPED + """
+SELECT partition, "offset", CASE WHEN w_present THEN w_atm ELSE d_atm END AS key, id,
+  ts AS "timestamp",
+  CASE WHEN w_obj THEN {'amount': w_amount, 'atm': w_atm} END AS withdrawn,
+  CASE WHEN d_obj THEN {'amount': d_amount, 'atm': d_atm} END AS deposit
+FROM tchk WHERE reason IS NULL
+"""

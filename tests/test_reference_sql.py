@@ -48,6 +48,14 @@ CASES = {
     "event_time_assignment": (batch.event_time_assignment, R.EVENT_TIME_ASSIGNMENT),
     "typed_balances_from_state": (batch.typed_balances_from_state, R.TYPED_BALANCES_FROM_STATE),
     "account_state_current": (batch.account_state_current, R.ACCOUNT_STATE_CURRENT),
+    "snapshot_limit": (batch.snapshot_limit, R.SNAPSHOT_LIMIT),
+    "atm_master_asof": (batch.atm_master_asof, R.ATM_MASTER_ASOF),
+    "atm_master_history": (batch.atm_master_history, R.ATM_MASTER_HISTORY),
+    "enrich_transactions_asof": (batch.enrich_transactions_asof, R.ENRICH_TRANSACTIONS_ASOF),
+    "impossible_travel": (batch.impossible_travel, R.IMPOSSIBLE_TRAVEL),
+    "overdrawn_accounts": (batch.overdrawn_accounts, R.OVERDRAWN_ACCOUNTS),
+    "typed_final_balances": (batch.typed_final_balances, R.TYPED_FINAL_BALANCES),
+    "rekey_by_atm_typed": (batch.rekey_by_atm_typed, R.REKEY_BY_ATM_TYPED),
 }
 
 
