@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators import activity, decode, enrich, ledger, tables, typed
-from ledgerflow.plans.outputs import committed_attempt, read_committed_many, write_once
+from ledgerflow.plans.outputs import (
+    commit_version,
+    committed_attempt,
+    latest_version,
+    read_committed,
+    read_committed_many,
+    read_version,
+    write_once,
+)
 from ledgerflow.sources.logs import LOG_ORDER
 from ledgerflow.streaming.sources import DEDUPE_DELAY, distinct_records_stream, read_log_stream
 from ledgerflow.streaming.state import running_total_stream
@@ -181,38 +189,62 @@ def start_typed_balances_with_feedback(spark: SparkSession, source_dir: str, sta
                                        trigger: dict | None = None) -> StreamingQuery:
     """Typed balances the way an application that reads its own output computes them.
 
-    For each micro-batch the balance table is read back from what has been written so far (the
-    stored account state followed by earlier batches' output). Every event of the batch adds its
-    change to that read-back balance; events of one key within a batch do not see each other, so
-    the last one wins and the others' changes are lost, as when updates race a round trip through
-    the log. ``state_log`` is the decoded account state log.
+    For each micro-batch the balance table is read back as it stood after the previous batch.
+    Every event of the batch adds its change to that read-back balance; events of one key within
+    a batch do not see each other, so the last one wins and the others' changes are lost, as when
+    updates race a round trip through the log. ``state_log`` is the decoded account state log,
+    which gives the table before the first batch.
+
+    Each batch writes its rows and then a new version of the compacted balance table (one row
+    per key), so a batch reads one table version, not the whole output history. A version names
+    the batch it includes; a re-executed batch finds its version and changes nothing.
     """
     log = read_log_stream(spark, source_dir, max_files_per_trigger)
     accepted = (decode.validate_typed_events(log).filter(F.col("valid") & F.col("key").isNotNull())
                 .select("partition", "offset", "record_time", "key", "id",
                         typed.typed_change().alias("change")))
     accepted = distinct_records_stream(accepted, ["partition", "offset"])
-    stored = typed.opening_balances(tables.stored_account_state(state_log))
+    opening = typed.opening_balances(tables.stored_account_state(state_log)).select(
+        "key", F.col("start").alias("saldo"))
+    table_dir = f"{out_dir}/table"
 
     def apply_batch(events: DataFrame, batch_id: int) -> None:
         s = events.sparkSession
-        written = read_committed_many(s, f"{out_dir}/batch=*", FEEDBACK_SCHEMA)
-        last = tables.latest_per_key(written, "key", ["saldo"],
-                                     order=["batch_id", "record_time", "partition", "offset"])
-        table = (stored.join(last.withColumnRenamed("saldo", "written"), "key", "full_outer")
-                 .select("key", F.coalesce("written", "start").alias("base")))
-        rows = (events.join(table, "key", "left")
+        head = latest_version(s, table_dir)
+        if head is not None and int(head.batches[0]) >= batch_id:
+            events.write.format("noop").mode("overwrite").save()
+            return
+        table = read_version(s, table_dir) if head is not None else opening
+        rows = (events.join(table.withColumnRenamed("saldo", "base"), "key", "left")
                 .select("partition", "offset", "record_time", "key", "id",
                         (F.coalesce("base", F.lit(0)) + F.col("change")).alias("saldo"),
                         F.lit(batch_id).cast("bigint").alias("batch_id")))
-        _write_batch(rows, _batch_folder(out_dir, batch_id))
+        _write_batch(rows, _batch_folder(f"{out_dir}/rows", batch_id))
+        written = read_committed(s, _batch_folder(f"{out_dir}/rows", batch_id))
+        last = tables.latest_per_key(written, "key", ["saldo"], order=LOG_ORDER)
+        updated = (table.join(last.withColumnRenamed("saldo", "new"), "key", "full_outer")
+                   .select("key", F.coalesce("new", "saldo").alias("saldo")))
+        commit_version(s, table_dir, updated, [str(batch_id)])
 
     writer = accepted.writeStream.foreachBatch(apply_batch)
     return _start(writer, checkpoint_dir, trigger)
 
 
 def read_feedback_balances(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_committed_many(spark, f"{out_dir}/batch=*", FEEDBACK_SCHEMA)
+    return read_committed_many(spark, f"{out_dir}/rows/batch=*", FEEDBACK_SCHEMA)
+
+
+def subscribe_ledger(spark: SparkSession, out_dir: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of every new leg appended to a ledger output (see ``start_ledger_sink``).
+
+    The file source reads the sink's own log, so only legs of committed micro-batches are
+    delivered, each once.
+    """
+    reader = spark.readStream.schema(LEDGER_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(out_dir)
 
 
 # ---------------------------------------------------------------------------------------------

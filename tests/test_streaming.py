@@ -135,3 +135,33 @@ def test_velocity_alerts_stream(spark, scratch_dir):
     want = activity.velocity_alerts(activity.windowed_activity(legs))
     cols = ["account", "window_start", "window_end", "movements", "total"]
     assert _counter(S.read_velocity_alerts(spark, alerts), cols) == _counter(want, cols)
+
+
+def test_feedback_balances_lose_updates_within_a_batch(spark, scratch_dir):
+    # two files: key 'k' deposits 10 and 20 in the first, 5 in the second; stored state is 100
+    files = [[(0, 0, BASE, "k", typed_event("k", 1, deposit=(10, "x"))),
+              (0, 1, BASE + 1, "k", typed_event("k", 2, deposit=(20, "x")))],
+             [(0, 2, BASE + HOUR, "k", typed_event("k", 3, deposit=(5, "x")))]]
+    source = os.path.join(scratch_dir, "src")
+    _land(spark, files, source)
+    state = decode.decode_account_state(log_df(spark, [(0, 0, 1, "k", {"id": "k", "saldo": 100})]))
+    out = os.path.join(scratch_dir, "out")
+    S.start_typed_balances_with_feedback(spark, source, state, out, os.path.join(scratch_dir, "ck"),
+                                         max_files_per_trigger=1).awaitTermination()
+    got = {r.offset: r.saldo for r in S.read_feedback_balances(spark, out).collect()}
+    # both events of the first batch see 100; the second batch sees the last write, 120
+    assert got == {0: 110, 1: 120, 2: 125}
+
+
+def test_ledger_subscription_delivers_committed_legs(spark, scratch_dir):
+    files = _atm_files()
+    source, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    _land(spark, files, source)
+    S.start_ledger_sink(spark, source, out, os.path.join(scratch_dir, "ck1"),
+                        max_files_per_trigger=1).awaitTermination()
+    sub = os.path.join(scratch_dir, "sub")
+    q = (S.subscribe_ledger(spark, out).writeStream.format("parquet").option("path", sub)
+         .option("checkpointLocation", os.path.join(scratch_dir, "ck2")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert _counter(S.read_ledger(spark, sub), ledger.LEDGER_COLUMNS) == _counter(
+        S.read_ledger(spark, out), ledger.LEDGER_COLUMNS)
