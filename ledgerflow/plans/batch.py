@@ -347,3 +347,10 @@ def encode_typed_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_events_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected typed records per UTC day and reason."""
     return typed.rejected_events_report(inputs.typed_checked(spark, tables_dir))
+
+
+def producer_retries(spark: SparkSession, tables_dir: str, window_ms: int = 60_000) -> DataFrame:
+    """Records of the ATM event log that resend an earlier record's key and value within
+    ``window_ms`` under a new offset (producer retries, which count as records of their own)."""
+    log = logs.dedupe_records(read_log(spark, tables_dir, inputs.ATM_EVENTS))
+    return reports.producer_retries(log, window_ms)

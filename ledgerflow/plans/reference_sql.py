@@ -547,3 +547,21 @@ SELECT partition, "offset", CASE WHEN w_present THEN w_atm ELSE d_atm END AS key
   CASE WHEN d_obj THEN {'amount': d_amount, 'atm': d_atm} END AS deposit
 FROM tchk WHERE reason IS NULL
 """
+
+PRODUCER_RETRIES = """
+WITH rec AS (
+  SELECT DISTINCT partition, "offset", record_time, key, value FROM atm_event_log
+  WHERE value IS NOT NULL
+),
+paired AS (
+  SELECT *, lag(partition) OVER w AS prev_partition, lag("offset") OVER w AS prev_offset,
+    lag(record_time) OVER w AS prev_time
+  FROM rec
+  WINDOW w AS (PARTITION BY coalesce(key, ''), key IS NULL, value
+               ORDER BY record_time, partition, "offset")
+)
+SELECT partition, "offset", record_time, key, prev_partition, prev_offset,
+  epoch_ms(record_time) - epoch_ms(prev_time) AS gap_ms
+FROM paired
+WHERE prev_offset IS NOT NULL AND epoch_ms(record_time) - epoch_ms(prev_time) <= 60000
+"""

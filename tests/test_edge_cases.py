@@ -284,3 +284,19 @@ def test_encoders(spark):
                                      "transaction": "deposit"}
     bal = spark.createDataFrame([(0, 1, "k", None, 5)], "partition int, offset long, key string, id string, saldo long")
     assert json.loads(ledger.encode_typed_balances(bal).collect()[0].value) == {"saldo": 5}
+
+
+def test_producer_retries(spark):
+    same = event("a", 5, deposit=(10, "x"))
+    log = log_df(spark, [
+        (0, 0, 1_000, "a", same),
+        (0, 1, 31_000, "a", same),          # retry 30 s later
+        (1, 0, 200_000, "a", same),         # too late to be a retry of offset 1
+        (0, 2, 1_000, None, same),          # NULL key: not the same key as 'a'
+        (0, 3, 2_000, None, same),          # retry of the NULL-keyed record
+        (0, 4, 2_000, "a", None),           # NULL values are never retries
+        (0, 5, 2_500, "a", None),
+    ])
+    from ledgerflow.operators import reports as rep
+    got = rows(rep.producer_retries(log), "partition", "offset", "prev_partition", "prev_offset", "gap_ms")
+    assert got == [(0, 1, 0, 0, 30_000), (0, 3, 0, 2, 1_000)]

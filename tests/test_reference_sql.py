@@ -56,6 +56,7 @@ CASES = {
     "overdrawn_accounts": (batch.overdrawn_accounts, R.OVERDRAWN_ACCOUNTS),
     "typed_final_balances": (batch.typed_final_balances, R.TYPED_FINAL_BALANCES),
     "rekey_by_atm_typed": (batch.rekey_by_atm_typed, R.REKEY_BY_ATM_TYPED),
+    "producer_retries": (batch.producer_retries, R.PRODUCER_RETRIES),
 }
 
 
