@@ -53,7 +53,3 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
          + F.cos(la1) * F.cos(la2) * F.pow(F.sin((lo2 - lo1) / 2), 2))
     h = F.when(h > 1, F.lit(1.0)).otherwise(h)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(h))
-
-
-def epoch_millis_to_ts(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
