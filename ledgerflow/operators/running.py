@@ -47,12 +47,13 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     rows = _keyed(df, keys).withColumn("_bucket", F.coalesce(bucket.cast("long"), F.lit(-1).cast("long")))
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    summed = rows.withColumn("_within", F.sum(F.coalesce(F.col(value), F.lit(0))).over(within))
+    last = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    summed = (rows.withColumn("_within", F.sum(F.coalesce(F.col(value), F.lit(0))).over(within))
+              .withColumn("_last", F.lead(F.lit(1)).over(last).isNull()))
 
-    # A bucket's total is the running value at its last row. Reading it from the window output
-    # keeps both branches on the same exchanged rows, so the input is read and decoded once.
-    totals = summed.groupBy(*keys, "_bucket").agg(
-        F.max_by("_within", F.struct(*order)).alias("_bucket_total"))
+    # A bucket's total is the running value at its last row, picked by a filter on the window
+    # output: both branches then read the same exchanged rows and the input is decoded once.
+    totals = summed.filter(F.col("_last")).select(*keys, "_bucket", F.col("_within").alias("_bucket_total"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     carry = totals.select(*keys, "_bucket",
@@ -63,7 +64,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
                          .alias("_carry")))
     return (summed.join(carry, [*keys, "_bucket"])
             .withColumn(out, F.col("_carry") + F.col("_within"))
-            .drop("_bucket", "_carry", "_within"))
+            .drop("_bucket", "_carry", "_within", "_last"))
 
 
 def _keyed(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -79,22 +80,24 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols
 
     Like ``lag`` over ``Window.partitionBy(keys).orderBy(order)``, but a hot key is spread over
     its time buckets: ``lag`` runs per ``(key, bucket)``, and the first row of each bucket takes
-    the last row of the key's nearest earlier bucket, found from one summary row per bucket.
-    ``bucket`` must never decrease along ``order``. Rows with a NULL key are dropped.
+    the last row of the key's nearest earlier bucket. Each bucket's last row is marked by the
+    same window (``lead`` is NULL there) and picked by a filter, so the carry is built from the
+    rows already exchanged for the window, without a second pass over the input. ``bucket``
+    must never decrease along ``order``. Rows with a NULL key are dropped.
     """
     keys, order, cols = list(keys), list(order), list(cols)
     rows = _keyed(df, keys).withColumn("_bucket", F.coalesce(bucket.cast("long"), F.lit(-1).cast("long")))
     inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    rows = rows.withColumn("_first", F.row_number().over(inner) == 1)
+    rows = (rows.withColumn("_first", F.lag(F.lit(1)).over(inner).isNull())
+            .withColumn("_last", F.lead(F.lit(1)).over(inner).isNull()))
     for c in cols:
         rows = rows.withColumn(prefix + c, F.lag(c).over(inner))
 
-    last = rows.groupBy(*keys, "_bucket").agg(
-        F.max_by(F.struct(*cols), F.struct(*order)).alias("_last"))
+    last = rows.filter(F.col("_last")).select(*keys, "_bucket", F.struct(*cols).alias("_row"))
     across = Window.partitionBy(*keys).orderBy("_bucket")
-    carry = last.select(*keys, "_bucket", F.lag("_last").over(across).alias("_carry"))
+    carry = last.select(*keys, "_bucket", F.lag("_row").over(across).alias("_carry"))
     out = rows.join(carry, [*keys, "_bucket"], "left")
     for c in cols:
         out = out.withColumn(prefix + c, F.when(F.col("_first"), F.col(f"_carry.{c}"))
                              .otherwise(F.col(prefix + c)))
-    return out.drop("_bucket", "_first", "_carry")
+    return out.drop("_bucket", "_first", "_last", "_carry")
