@@ -22,6 +22,7 @@ from ledgerflow.operators import activity, decode, enrich, ledger, tables, typed
 from ledgerflow.plans.outputs import (
     commit_version,
     committed_attempt,
+    committed_paths,
     latest_version,
     read_committed,
     read_committed_many,
@@ -121,8 +122,21 @@ def start_balance_table(spark: SparkSession, source_dir: str, table_dir: str, ch
     return _start(writer, checkpoint_dir, trigger)
 
 
+def _batch_of(path: str) -> int:
+    return int(path.rsplit("batch=", 1)[1].split("/", 1)[0])
+
+
 def read_balance_changelog(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_committed_many(spark, f"{table_dir}/changelog/batch=*", BALANCE_CHANGES_SCHEMA)
+    """Changelog records ``account, saldo, batch_id`` not yet folded into the newest snapshot,
+    plus that snapshot itself (its rows carry the batch of each account's version)."""
+    snapshots = committed_paths(spark, f"{table_dir}/snapshot/batch=*")
+    upto = max((_batch_of(p) for p in snapshots), default=-1)
+    paths = [p for p in committed_paths(spark, f"{table_dir}/changelog/batch=*") if _batch_of(p) > upto]
+    if snapshots:
+        paths.append(max(snapshots, key=_batch_of))
+    if not paths:
+        return spark.createDataFrame([], BALANCE_CHANGES_SCHEMA)
+    return spark.read.schema(BALANCE_CHANGES_SCHEMA).parquet(*paths)
 
 
 def read_balance_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -131,6 +145,24 @@ def read_balance_table(spark: SparkSession, table_dir: str) -> DataFrame:
                                  order=["batch_id"])
 
 
+def snapshot_balance_table(spark: SparkSession, table_dir: str) -> int:
+    """Fold the changelog into a snapshot of the table as of the newest committed batch.
+
+    Later reads start from the newest snapshot and only add the batches after it, so reading
+    the table stays proportional to the number of accounts, not to the length of the run. The
+    stream keeps running meanwhile; a snapshot covers only batches already committed. Returns
+    the batch the snapshot reaches, or -1 when there is nothing to fold.
+    """
+    rows = read_balance_changelog(spark, table_dir)
+    upto = rows.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return -1
+    latest = tables.latest_per_key(rows.filter(F.col("batch_id") <= upto), "account",
+                                   ["saldo", "batch_id"], order=["batch_id"])
+    write_once(spark, latest, f"{table_dir}/snapshot/batch={upto:012d}")
+    return int(upto)
+
+
 SUBSCRIPTION_SCHEMA = "partition int, offset bigint, leg int, account string, saldo bigint"
 
 

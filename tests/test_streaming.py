@@ -112,6 +112,10 @@ def test_balance_table_and_subscription(spark, scratch_dir):
     assert _counter(S.read_balance_table(spark, table), ["account", "saldo"]) == _counter(
         balances.account_balances(legs), ["account", "saldo"])
     assert len(committed_paths(spark, f"{table}/changelog/batch=*")) >= 3
+    # folding the changelog into a snapshot changes nothing a reader sees
+    before = _counter(S.read_balance_table(spark, table), ["account", "saldo"])
+    assert S.snapshot_balance_table(spark, table) >= 2
+    assert _counter(S.read_balance_table(spark, table), ["account", "saldo"]) == before
 
     sub = os.path.join(scratch_dir, "sub")
     S.start_account_subscription(spark, source, sub, os.path.join(scratch_dir, "ck2"), "h",
@@ -165,3 +169,16 @@ def test_ledger_subscription_delivers_committed_legs(spark, scratch_dir):
     q.awaitTermination()
     assert _counter(S.read_ledger(spark, sub), ledger.LEDGER_COLUMNS) == _counter(
         S.read_ledger(spark, out), ledger.LEDGER_COLUMNS)
+
+
+def test_balance_table_snapshot_then_more_batches(spark, scratch_dir):
+    files = _atm_files()
+    source, table, ck = (os.path.join(scratch_dir, d) for d in ("src", "table", "ck"))
+    _land(spark, files[:2], source)
+    S.start_balance_table(spark, source, table, ck, max_files_per_trigger=1).awaitTermination()
+    S.snapshot_balance_table(spark, table)
+    _land(spark, files, source, start=2)
+    S.start_balance_table(spark, source, table, ck, max_files_per_trigger=1).awaitTermination()
+    legs = ledger.atm_ledger(decode.decode_atm_events(_all(spark, files))).dropDuplicates(ledger.LEG_ID)
+    assert _counter(S.read_balance_table(spark, table), ["account", "saldo"]) == _counter(
+        balances.account_balances(legs), ["account", "saldo"])
