@@ -1,5 +1,5 @@
 """Ledger legs joined to ATM master data: labels and cities, versions valid at the time,
-distances, unknown ATMs, daily cash flow and impossible travel.
+distances, unknown ATMs, daily and hourly cash flow and impossible travel.
 
 The master table is a dimension that does not grow with the events; it is broadcast behind a
 size check (``joins.sized_broadcast``). Distances are computed once per ATM before the join.
@@ -7,7 +7,7 @@ size check (``joins.sized_broadcast``). Distances are computed once per ATM befo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import REFERENCE_POINT, concat_skip_nulls, haversine_km, sign_label, utc_day
@@ -83,6 +83,29 @@ def atm_daily_cash_flow(legs: DataFrame, master: DataFrame) -> DataFrame:
                          (F.col("deposited") - F.col("withdrawn")).alias("net"))
 
 
+def atm_hourly_load(legs: DataFrame) -> DataFrame:
+    """Per ATM and UTC hour of record time: withdrawal and deposit counts and absolute sums, and
+    the hour's share of the ATM's withdrawals that day (NULL on a day without withdrawals).
+
+    Hours are aggregated first (partially, per task); the daily total is then a window over at
+    most 24 rows per ATM and day.
+    """
+    is_w, is_d = F.col("transaction") == "withdrawn", F.col("transaction") == "deposit"
+    zero = F.lit(0).cast("bigint")
+    micros = F.unix_micros("record_time")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+    hourly = legs.groupBy("atm", hour.alias("hour")).agg(
+        F.count(F.when(is_w, F.lit(1))).alias("withdrawals"),
+        F.coalesce(F.sum(F.when(is_w, F.abs("amount"))), zero).alias("withdrawn"),
+        F.count(F.when(is_d, F.lit(1))).alias("deposits"),
+        F.coalesce(F.sum(F.when(is_d, F.abs("amount"))), zero).alias("deposited"),
+    )
+    day = Window.partitionBy("atm", utc_day(F.col("hour")))
+    daily = F.sum("withdrawn").over(day)
+    return hourly.select("atm", "hour", "withdrawals", "withdrawn", "deposits", "deposited",
+                         F.when(daily > 0, F.col("withdrawn") / daily).alias("share_of_day"))
+
+
 def impossible_travel(legs: DataFrame, master: DataFrame, min_km: float = 50.0,
                       max_kmh: float = 900.0, bucket_ms: int = 3_600_000) -> DataFrame:
     """Consecutive legs of one account at different ATMs that are more than ``min_km`` apart and

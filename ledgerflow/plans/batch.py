@@ -279,6 +279,12 @@ def atm_daily_cash_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
         atm_master_current(spark, tables_dir))
 
 
+def atm_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly cash withdrawn and deposited per ATM, with each hour's share of the day."""
+    return enrich.atm_hourly_load(
+        inputs.legs(spark, tables_dir, ["record_time", "atm", "amount", "transaction"]))
+
+
 def impossible_travel(spark: SparkSession, tables_dir: str, min_km: float = 50.0,
                       max_kmh: float = 900.0) -> DataFrame:
     """Consecutive legs of an account at ATMs too far apart for the time between them."""

@@ -565,3 +565,18 @@ SELECT partition, "offset", record_time, key, prev_partition, prev_offset,
 FROM paired
 WHERE prev_offset IS NOT NULL AND epoch_ms(record_time) - epoch_ms(prev_time) <= 60000
 """
+
+ATM_HOURLY_LOAD = "WITH" + _LEGS + """,
+hourly AS (
+  SELECT atm, date_trunc('hour', record_time) AS hour,
+    count(*) FILTER (WHERE "transaction" = 'withdrawn') AS withdrawals,
+    CAST(coalesce(sum(abs(amount)) FILTER (WHERE "transaction" = 'withdrawn'), 0) AS BIGINT) AS withdrawn,
+    count(*) FILTER (WHERE "transaction" = 'deposit') AS deposits,
+    CAST(coalesce(sum(abs(amount)) FILTER (WHERE "transaction" = 'deposit'), 0) AS BIGINT) AS deposited
+  FROM legs GROUP BY ALL
+)
+SELECT atm, hour, withdrawals, withdrawn, deposits, deposited,
+  CASE WHEN sum(withdrawn) OVER d > 0 THEN withdrawn / sum(withdrawn) OVER d END AS share_of_day
+FROM hourly
+WINDOW d AS (PARTITION BY atm, CAST(timezone('UTC', hour) AS DATE))
+"""

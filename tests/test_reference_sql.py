@@ -57,6 +57,7 @@ CASES = {
     "typed_final_balances": (batch.typed_final_balances, R.TYPED_FINAL_BALANCES),
     "rekey_by_atm_typed": (batch.rekey_by_atm_typed, R.REKEY_BY_ATM_TYPED),
     "producer_retries": (batch.producer_retries, R.PRODUCER_RETRIES),
+    "atm_hourly_load": (batch.atm_hourly_load, R.ATM_HOURLY_LOAD),
 }
 
 
