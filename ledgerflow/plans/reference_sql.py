@@ -568,7 +568,7 @@ WHERE prev_offset IS NOT NULL AND epoch_ms(record_time) - epoch_ms(prev_time) <=
 
 ATM_HOURLY_LOAD = "WITH" + _LEGS + """,
 hourly AS (
-  SELECT atm, date_trunc('hour', record_time) AS hour,
+  SELECT atm, time_bucket(INTERVAL 1 HOUR, record_time) AS hour,
     count(*) FILTER (WHERE "transaction" = 'withdrawn') AS withdrawals,
     CAST(coalesce(sum(abs(amount)) FILTER (WHERE "transaction" = 'withdrawn'), 0) AS BIGINT) AS withdrawn,
     count(*) FILTER (WHERE "transaction" = 'deposit') AS deposits,
