@@ -300,3 +300,23 @@ def test_producer_retries(spark):
     from ledgerflow.operators import reports as rep
     got = rows(rep.producer_retries(log), "partition", "offset", "prev_partition", "prev_offset", "gap_ms")
     assert got == [(0, 1, 0, 0, 30_000), (0, 3, 0, 2, 1_000)]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from collections import Counter
+
+    from ledgerflow.plans import batch
+
+    names = ["daily_account_statement", "windowed_activity", "atm_hourly_load",
+             "rejected_events_report", "account_balance_asof"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    got = {}
+    try:
+        for tz in ("UTC", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            for n in names:
+                got[(tz, n)] = Counter(map(tuple, getattr(batch, n)(spark, sf001).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for n in names:
+        assert got[("UTC", n)] == got[("Asia/Kolkata", n)], n
