@@ -67,22 +67,32 @@ def key_partition(key: Column, partitions: int) -> Column:
 
 
 def keyed_log(df: DataFrame, key: Column, value: Column, order: Sequence[str],
-              partitions: int, carry: Sequence[str] = (), split_by: Sequence[str] = ()) -> DataFrame:
-    """Records ``out_partition, key, value`` plus ``carry`` columns, clustered so that each
-    output partition is one task whose rows are sorted by ``order``. ``split_by`` columns
-    separate several logs written in one pass (for example one per branch)."""
+              partitions: int, carry: Sequence[str] = (), split_by: Sequence[str] = (),
+              tasks: int | None = None) -> DataFrame:
+    """Records ``out_partition, key, value`` plus ``carry`` columns, arranged for writing.
+
+    Rows are range-partitioned on ``split_by, out_partition`` and then ``order`` over ``tasks``
+    writer tasks (default: the session's shuffle partitions) and sorted inside each task. Each
+    task therefore writes one contiguous, sorted stretch of one or a few output partitions, so
+    the files of an output partition, read in file-name order, hold its records in ``order``,
+    and the number of writers does not depend on the number of output partitions: a hot output
+    partition (a hot key) is written by many tasks. ``split_by`` columns separate several logs
+    written in one pass (for example one per branch).
+    """
     split_by = list(split_by)
     rows = df.select(*split_by, key_partition(key, partitions).alias("out_partition"),
                      key.alias("key"), value.alias("value"),
                      *[c for c in dict.fromkeys(list(carry) + list(order)) if c not in split_by])
-    return (rows.repartition(partitions, "out_partition")
-            .sortWithinPartitions(*split_by, "out_partition", *order))
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = [*split_by, "out_partition", *order]
+    return rows.repartitionByRange(n, *ranged).sortWithinPartitions(*ranged)
 
 
 def write_keyed_log(spark: SparkSession, df: DataFrame, dataset_dir: str, key: Column,
                     value: Column, order: Sequence[str], partitions: int = 6,
                     carry: Sequence[str] = (), split_by: Sequence[str] = ()) -> str:
-    """Write a keyed log: one folder per output partition, records in ``order`` inside it."""
+    """Write a keyed log: one folder per output partition, records in ``order`` inside it when
+    its files are read in file-name order."""
     rows = keyed_log(df, key, value, order, partitions, carry, split_by)
     return write_once(spark, rows, dataset_dir, partition_by=[*split_by, "out_partition"])
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import tables
 from ledgerflow.operators.decode import decode_atm_state
 from ledgerflow.plans import batch, jobs
-from ledgerflow.plans.outputs import read_committed
+from ledgerflow.plans.outputs import committed_paths, read_committed
 from ledgerflow.sources.logs import read_log
 
 
@@ -87,11 +87,19 @@ def test_partition_by_key(spark, sf001, scratch_dir):
         F.countDistinct("out_partition").alias("n"))
     assert per_key.filter("n > 1").count() == 0
     assert {r.out_partition for r in got.select("out_partition").distinct().collect()} <= set(range(6))
-    # files inside each output partition are written in record order
-    written = read_committed(spark, f"{out}/ledger")
-    for part in written.select("out_partition").distinct().collect():
-        rows = (written.filter(F.col("out_partition") == part.out_partition)
-                .select("record_time", "partition", "offset", "leg").collect())
+    # the files of each output partition, read in file-name order, are in record order
+    import glob
+
+    import pyarrow.parquet as pq
+
+    data = committed_paths(spark, f"{out}/ledger")[0].removeprefix("file:")
+    folders = sorted(glob.glob(f"{data}/out_partition=*"))
+    assert folders
+    for folder in folders:
+        rows = []
+        for f in sorted(glob.glob(f"{folder}/*.parquet")):
+            t = pq.read_table(f, columns=["record_time", "partition", "offset", "leg"])
+            rows += list(zip(*(t.column(c).to_pylist() for c in t.column_names)))
         assert rows == sorted(rows)
 
 
