@@ -27,11 +27,6 @@ def parse_object(value: Column, fields: Iterable[str]) -> Column:
     return F.from_json(value, ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
-def parse_map(value: Column) -> Column:
-    """Parse a JSON object into ``map<string, variant>``; NULL unless the text is a JSON object."""
-    return F.from_json(value, "map<string,variant>")
-
-
 def is_object_parse(parsed: Column) -> Column:
     """True when the parsed text was a JSON object."""
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
@@ -84,6 +79,6 @@ def txn_struct(v: Column) -> Column:
     )
 
 
-def object_keys(v: Column) -> Column:
-    """Field names of a VARIANT object, in document order (NULL when not an object)."""
-    return F.json_object_keys(F.to_json(v))
+def variant_keys(v: Column) -> Column:
+    """Field names of a VARIANT object (NULL when the value is not an object)."""
+    return F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))

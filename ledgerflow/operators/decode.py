@@ -147,16 +147,16 @@ def validate_typed_events(log: DataFrame) -> DataFrame:
     not_json, unknown_field, missing_id, missing_timestamp, no_transaction, bad_transaction.
     The record key is not checked. Landing copies are kept.
     """
-    def fields(m: Column) -> list[Column]:
-        w, d = m["withdrawn"], m["deposit"]
-        unknown = (_unknown_keys(F.map_keys(m), TYPED_EVENT_FIELDS)
-                   | _unknown_keys(J.object_keys(w), TXN_FIELDS)
-                   | _unknown_keys(J.object_keys(d), TXN_FIELDS))
-        id_ = J.as_string(m["id"])
-        ts = J.as_integer(m["timestamp"])
+    def fields(p: Column) -> list[Column]:
+        w, d = p["withdrawn"], p["deposit"]
+        unknown = (_unknown_keys(F.json_object_keys(F.col("value")), TYPED_EVENT_FIELDS)
+                   | _unknown_keys(J.variant_keys(w), TXN_FIELDS)
+                   | _unknown_keys(J.variant_keys(d), TXN_FIELDS))
+        id_ = J.as_string(p["id"])
+        ts = J.as_integer(p["timestamp"])
         w_present, d_present = _present(w), _present(d)
         bad_txn = (w_present & ~_txn_ok(w)) | (d_present & ~_txn_ok(d))
-        reason = (F.when(m.isNull(), F.lit("not_json"))
+        reason = (F.when(~J.is_object_parse(p), F.lit("not_json"))
                   .when(unknown, F.lit("unknown_field"))
                   .when(id_.isNull(), F.lit("missing_id"))
                   .when(ts.isNull(), F.lit("missing_timestamp"))
@@ -166,7 +166,8 @@ def validate_typed_events(log: DataFrame) -> DataFrame:
                 ts.alias("timestamp"), J.txn_struct(w).alias("withdrawn"),
                 J.txn_struct(d).alias("deposit")]
 
-    return _decoded(log, ENVELOPE_KEEP, J.parse_map(F.col("value")), fields)
+    # the known fields are parsed as VARIANTs; top-level names come from the key listing
+    return _decoded(log, ENVELOPE_KEEP, J.parse_object(F.col("value"), TYPED_EVENT_FIELDS), fields)
 
 
 def valid_typed_events(log: DataFrame) -> DataFrame:
