@@ -14,6 +14,9 @@ The ``read_*`` functions read the results back as batch DataFrames.
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -94,6 +97,34 @@ def start_changes_limit(spark: SparkSession, source_dir: str, out_dir: str, chec
     return _start(writer, checkpoint_dir, trigger)
 
 
+def stop_when_delivered(query: StreamingQuery, spark: SparkSession, out_dir: str, rows: int,
+                        poll_seconds: float = 1.0, max_wait_seconds: float | None = None) -> int:
+    """End a subscription once its file output holds ``rows`` committed rows.
+
+    Polls the output between micro-batches and stops the query when enough rows have been
+    delivered, or when it ends by itself (an ``availableNow`` trigger), or after
+    ``max_wait_seconds``. Returns the number of rows delivered.
+    """
+    started = time.monotonic()
+    delivered = 0
+    while True:
+        finished = query.awaitTermination(poll_seconds)
+        delivered = read_ledger(spark, out_dir).count() if _has_output(spark, out_dir) else 0
+        timed_out = max_wait_seconds is not None and time.monotonic() - started > max_wait_seconds
+        if finished or delivered >= rows or timed_out:
+            if query.isActive:
+                query.stop()
+            return delivered
+
+
+def _has_output(spark: SparkSession, out_dir: str) -> bool:
+    try:
+        spark.read.schema(LEDGER_SCHEMA).parquet(out_dir).limit(1).count()
+    except AnalysisException:
+        return False
+    return True
+
+
 # ---------------------------------------------------------------------------------------------
 # Balances
 

@@ -182,3 +182,14 @@ def test_balance_table_snapshot_then_more_batches(spark, scratch_dir):
     legs = ledger.atm_ledger(decode.decode_atm_events(_all(spark, files))).dropDuplicates(ledger.LEG_ID)
     assert _counter(S.read_balance_table(spark, table), ["account", "saldo"]) == _counter(
         balances.account_balances(legs), ["account", "saldo"])
+
+
+def test_changes_limit_ends_a_running_subscription(spark, scratch_dir):
+    files = _atm_files()
+    source, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    _land(spark, files, source)
+    q = S.start_changes_limit(spark, source, out, os.path.join(scratch_dir, "ck"), limit=5,
+                              max_files_per_trigger=1, trigger={"processingTime": "1 second"})
+    delivered = S.stop_when_delivered(q, spark, out, 5, poll_seconds=0.5, max_wait_seconds=120)
+    assert delivered == 5
+    assert not q.isActive
