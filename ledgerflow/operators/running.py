@@ -4,12 +4,13 @@ A plain ``sum(...).over(Window.partitionBy(key).orderBy(...))`` sorts every row
 task, so a hot account becomes one straggler holding a large slice of the data. Here each key's
 rows are cut into time buckets (hours of record time by default):
 
-1. totals per ``(key, bucket)`` come from a partially aggregated ``groupBy``;
-2. a small window over those totals gives each bucket the sum of all earlier buckets (the carry);
-3. the running sum inside each ``(key, bucket)`` is a window partitioned by key *and* bucket;
+1. the running sum inside each ``(key, bucket)`` is a window partitioned by key *and* bucket;
+2. each bucket's total is the running value at its last row (marked by ``lead`` in the same
+   window and picked by a filter, so it reads the rows already exchanged for step 1);
+3. a small window over those totals gives each bucket the sum of all earlier buckets (the carry);
 4. the carry is joined back on ``(key, bucket)`` and added.
 
-Step 3 spreads a hot key over as many tasks as it has buckets. Step 2 only sees one row per
+Step 1 spreads a hot key over as many tasks as it has buckets. Step 3 only sees one row per
 bucket. The result is identical to the single window because buckets follow the row order.
 """
 

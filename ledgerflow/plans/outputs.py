@@ -7,8 +7,10 @@ marker and is ignored, so a restarted job simply writes a new attempt; a finishe
 never rewritten, so running a job again leaves its outputs unchanged.
 
 Keyed logs are written like a partitioned message log: each record goes to output partition
-``pmod(hash(key), n)`` so that a key stays in one partition, and each partition is sorted by
-the given order.
+``pmod(hash(key), n)`` so that a key stays in one partition, and the files of each partition,
+read in file-name order, hold its records in the given order. Many writer tasks share the work
+(range partitioning), so a hot partition is not written by one task. Versioned tables and
+batch-folder readers for streaming outputs live here too.
 """
 
 from __future__ import annotations
