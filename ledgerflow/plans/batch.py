@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import activity, balances, enrich, ledger, reports, sketches, tables, typed
 from ledgerflow.operators.decode import atm_event_quarantine, decode_atm_events, validate_ledger_log
+from ledgerflow.operators.running import DEFAULT_BUCKET_SECONDS
 from ledgerflow.plans import inputs
 from ledgerflow.sources import logs
 from ledgerflow.sources.logs import distinct_records, read_log, utc_instant
@@ -125,10 +126,12 @@ def snapshot_limit(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
     return balances.snapshot_limit(account_balances(spark, tables_dir), n)
 
 
-def balance_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each account's balance after every leg, in record order."""
+def balance_changelog(spark: SparkSession, tables_dir: str,
+                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Each account's balance after every leg, in record order (running sums per time bucket
+    of ``bucket_seconds``, so one account never sorts in a single task)."""
     return balances.balance_changelog(
-        inputs.legs(spark, tables_dir, ["record_time", "account", "amount"]))
+        inputs.legs(spark, tables_dir, ["record_time", "account", "amount"]), bucket_seconds)
 
 
 def daily_account_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,11 +289,12 @@ def atm_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def impossible_travel(spark: SparkSession, tables_dir: str, min_km: float = 50.0,
-                      max_kmh: float = 900.0) -> DataFrame:
+                      max_kmh: float = 900.0,
+                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Consecutive legs of an account at ATMs too far apart for the time between them."""
     return enrich.impossible_travel(
         inputs.legs(spark, tables_dir, ["account", "timestamp", "atm"]),
-        atm_master_current(spark, tables_dir), min_km, max_kmh)
+        atm_master_current(spark, tables_dir), min_km, max_kmh, bucket_seconds * 1000)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -306,23 +310,28 @@ def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.typed_checked(spark, tables_dir).filter("valid")
 
 
-def typed_running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def typed_running_balance(spark: SparkSession, tables_dir: str,
+                          bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Running balance per record key from accepted typed events, starting at 0."""
-    return typed.typed_running_balance(_accepted(spark, tables_dir)).select(*typed.RUNNING_COLUMNS)
+    return typed.typed_running_balance(_accepted(spark, tables_dir),
+                                       bucket_seconds=bucket_seconds).select(*typed.RUNNING_COLUMNS)
 
 
 def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.stored_account_state(inputs.account_state(spark, tables_dir))
 
 
-def _from_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _from_state(spark: SparkSession, tables_dir: str,
+                bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     start = typed.opening_balances(_stored(spark, tables_dir))
-    return typed.typed_running_balance(_accepted(spark, tables_dir), start=start)
+    return typed.typed_running_balance(_accepted(spark, tables_dir), start=start,
+                                       bucket_seconds=bucket_seconds)
 
 
-def typed_balances_from_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def typed_balances_from_state(spark: SparkSession, tables_dir: str,
+                              bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Running balance per key starting from the stored account state."""
-    return _from_state(spark, tables_dir).select(*typed.RUNNING_COLUMNS)
+    return _from_state(spark, tables_dir, bucket_seconds).select(*typed.RUNNING_COLUMNS)
 
 
 def typed_final_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,9 +339,10 @@ def typed_final_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed.typed_final_balances(_accepted(spark, tables_dir), _stored(spark, tables_dir))
 
 
-def overdrawn_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def overdrawn_accounts(spark: SparkSession, tables_dir: str,
+                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Keys whose running balance (from stored state) went below zero."""
-    return typed.overdrawn_accounts(_from_state(spark, tables_dir))
+    return typed.overdrawn_accounts(_from_state(spark, tables_dir, bucket_seconds))
 
 
 def rekey_by_atm_typed(spark: SparkSession, tables_dir: str) -> DataFrame:

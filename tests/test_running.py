@@ -53,3 +53,14 @@ def test_previous_row_matches_brute_force(spark):
         want[i] = prev.get(key)
         prev[key] = i
     assert {r.i: r.prev_i for r in got.collect()} == want
+
+
+def test_bucket_width_does_not_change_results(spark, sf001):
+    from collections import Counter
+
+    from ledgerflow.plans import batch
+
+    for query in (batch.balance_changelog, batch.typed_balances_from_state, batch.impossible_travel):
+        wide = Counter(map(tuple, query(spark, sf001).collect()))
+        narrow = Counter(map(tuple, query(spark, sf001, bucket_seconds=60).collect()))
+        assert wide == narrow, query.__name__
