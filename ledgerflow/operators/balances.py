@@ -7,7 +7,7 @@ map-side and only one row per account and task crosses the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import utc_day
@@ -91,3 +91,17 @@ def full_ledger_balances(legs: DataFrame, ledger_rows: DataFrame) -> DataFrame:
             .unionByName(ledger_rows.select("account", "amount")))
     return both.filter(F.col("account").isNotNull()).groupBy("account").agg(
         F.sum("amount").alias("saldo"))
+
+
+def account_dormancy(legs: DataFrame, as_of: Column, days: int = 7) -> DataFrame:
+    """Accounts whose last leg recorded at or before ``as_of`` is more than ``days`` days older
+    than ``as_of``: the last leg's record time, the balance at ``as_of`` and the idle time in
+    whole days. Legs after ``as_of`` are not seen. One partially aggregated ``groupBy``."""
+    seen = with_account(legs).filter(F.col("record_time") <= as_of)
+    per_account = seen.groupBy("account").agg(F.max("record_time").alias("last_leg"),
+                                              F.sum("amount").alias("saldo"))
+    idle_micros = F.unix_micros(as_of) - F.unix_micros("last_leg")
+    idle_days = ((idle_micros - F.pmod(idle_micros, F.lit(86_400_000_000)))
+                 / F.lit(86_400_000_000)).cast("bigint")
+    return (per_account.filter(idle_micros > F.lit(days * 86_400_000_000))
+            .select("account", "last_leg", "saldo", idle_days.alias("idle_days")))

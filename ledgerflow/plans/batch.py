@@ -134,6 +134,16 @@ def balance_changelog(spark: SparkSession, tables_dir: str,
         inputs.legs(spark, tables_dir, ["record_time", "account", "amount"]), bucket_seconds)
 
 
+def account_dormancy(spark: SparkSession, tables_dir: str, as_of: str = "2026-03-30T00:00:00Z",
+                     days: int = 7) -> DataFrame:
+    """Accounts without a leg in the ``days`` days before ``as_of``, with their last leg and
+    balance then."""
+    rows = (inputs.raw_legs(spark, tables_dir)
+            .filter(F.col("record_time") <= utc_instant(as_of))
+            .select("partition", "offset", "leg", "record_time", "account", "amount"))
+    return balances.account_dormancy(distinct_records(rows, ledger.LEG_ID), utc_instant(as_of), days)
+
+
 def daily_account_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account and UTC day: opening, credits, debits, closing and leg count."""
     return balances.daily_account_statement(

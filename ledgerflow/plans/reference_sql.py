@@ -580,3 +580,16 @@ SELECT atm, hour, withdrawals, withdrawn, deposits, deposited,
 FROM hourly
 WINDOW d AS (PARTITION BY atm, CAST(timezone('UTC', hour) AS DATE))
 """
+
+ACCOUNT_DORMANCY = "WITH" + _LEGS + """,
+a AS (
+  SELECT account, max(record_time) AS last_leg, CAST(sum(amount) AS BIGINT) AS saldo
+  FROM legs WHERE account IS NOT NULL AND record_time <= TIMESTAMPTZ '2026-03-30 00:00:00+00'
+  GROUP BY account
+)
+SELECT account, last_leg, saldo,
+  CAST((epoch_us(TIMESTAMPTZ '2026-03-30 00:00:00+00') - epoch_us(last_leg)) // 86400000000 AS BIGINT)
+    AS idle_days
+FROM a
+WHERE epoch_us(TIMESTAMPTZ '2026-03-30 00:00:00+00') - epoch_us(last_leg) > 7 * 86400000000
+"""
