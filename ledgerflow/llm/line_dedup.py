@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.columns import WORD
+from ledgerflow.llm.store import stored
 from ledgerflow.operators.joins import sized_broadcast
 
 RATIO = 0.05  # share of a site's pages from which a line is boilerplate
@@ -46,7 +47,8 @@ def boilerplate(pages: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAG
     own = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: x.rlike(WORD)), lambda x: F.xxhash64(x)))
     # a NULL line stands for the page itself, so pages and lines are counted in one pass
     rows = pages.select("site", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), F.coalesce(own, F.array().cast("array<bigint>")))).alias("line"))
-    counts = rows.groupBy("site", "line").agg(F.count("*").alias("held")).where((F.col("held") >= min_pages) | F.col("line").isNull())
+    counts = stored(rows.groupBy("site", "line").agg(F.count("*").alias("held"))
+                    .where((F.col("held") >= min_pages) | F.col("line").isNull()), "line-counts")
     totals = counts.where("line is null").select(F.col("site").alias("of"), F.col("held").alias("pages"))
     common = counts.where("line is not null").join(sized_broadcast(totals), F.col("site").eqNullSafe(F.col("of")))
     return common.where(F.col("held") > ratio * F.col("pages")).groupBy("site").agg(F.collect_list("line").alias("lines"))
