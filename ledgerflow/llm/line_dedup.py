@@ -72,6 +72,17 @@ def without_boilerplate(pages: DataFrame, ratio: float = RATIO, min_pages: int =
             .drop("__site", "__lines", "__kept"))
 
 
+def without_source_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` in its own columns, with the lines that a ``source`` repeats taken out of ``text``.
+
+    ``n_chars``, where there is one, follows the new text.
+    """
+    rest = F.struct(*[F.col(c) for c in docs.columns if c != "text"])
+    clean = without_boilerplate(docs.select(F.col("source").alias("site"), "text", rest.alias("rest")))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return clean.select(*[new.get(c, F.col("rest").getField(c)).alias(c) for c in docs.columns])
+
+
 def page_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The visible text of every web page without its site's boilerplate."""
     pages = spark.read.parquet(f"{tables}/pages.parquet")

@@ -57,7 +57,7 @@ def covered(starts: Column, window: int = WINDOW) -> Column:
 
 
 def measures(docs: DataFrame) -> DataFrame:
-    """``doc_id, source`` and the figures that the rules use; a NULL text has no words.
+    """``doc_id, source, text_hash`` and the figures of the rules; a NULL text has no words.
 
     The steps are columns of their own, so that each array is made once and outside of lambdas.
     Store the result before filtering it: a filter on a figure would be moved down and make the
@@ -65,9 +65,9 @@ def measures(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
-    figures = ["doc_id", "source", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines"]
+    figures = ["doc_id", "source", "text_hash", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines"]
     return (docs.select("doc_id", "source", text.alias("text"), word_list(text).alias("words"), lines.alias("lines"))
-            .select("doc_id", "source", "words",
+            .select("doc_id", "source", "words", F.xxhash64("text").alias("text_hash"),
                     F.size("words").cast("long").alias("n_words"),
                     F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
                     (F.length("text") - F.length(F.regexp_replace("text", f"[{SYMBOLS}]", ""))).cast("long").alias("n_symbols"),
@@ -86,18 +86,17 @@ def site_records(judged: DataFrame) -> DataFrame:
     rates. When the sites differ no more than chance explains, all get the overall rate.
     """
     sites = judged.groupBy("source").agg(F.count("*").alias("n_docs"), F.sum((F.col("n_broken") > 0).cast("double")).alias("failed"))
-    prior = (sites.agg(F.sum("n_docs").alias("n"), F.sum("failed").alias("f"), F.count("*").alias("k"),
-                       F.sum(F.col("failed") * F.col("failed") / F.col("n_docs")).alias("ff"),
-                       F.sum(F.col("n_docs") * F.col("n_docs")).alias("nn"))
-             .withColumn("mean", F.col("f") / F.col("n"))
-             .withColumn("chance", F.col("mean") * (1 - F.col("mean")))
-             # variance between sites: the weighted spread of their rates less what chance adds
-             .withColumn("between", F.try_divide(F.col("ff") - F.col("n") * F.col("mean") * F.col("mean") - (F.col("k") - 1) * F.col("chance"),
-                                                 F.col("n") - F.col("nn") / F.col("n")))
-             .select("mean", F.when(F.col("between") > 0, F.greatest(F.col("chance") / F.col("between") - 1, F.lit(0.0))).alias("strength")))
-    shrunk = F.when(F.col("strength").isNull(), F.col("mean")).otherwise(
-        (F.col("failed") + F.col("strength") * F.col("mean")) / (F.col("n_docs") + F.col("strength")))
-    return sites.join(F.broadcast(prior)).select("source", "n_docs", shrunk.alias("failure_rate"))  # prior is one row
+    n, f, k, ff, nn = sites.agg(F.sum("n_docs"), F.sum("failed"), F.count("*"), F.sum(F.col("failed") * F.col("failed") / F.col("n_docs")),
+                                F.sum(F.col("n_docs").cast("double") * F.col("n_docs"))).first()
+    mean = f / n if n else 0.0
+    chance = mean * (1 - mean)
+    # variance between sites: the weighted spread of their rates less what chance adds
+    between = (ff - n * mean * mean - (k - 1) * chance) / (n - nn / n) if k > 1 else 0.0
+    shrunk = F.lit(mean)
+    if between > 0:
+        strength = max(chance / between - 1, 0.0)
+        shrunk = (F.col("failed") + strength * mean) / (F.col("n_docs") + strength)
+    return sites.select("source", "n_docs", shrunk.alias("failure_rate"))
 
 
 def verdicts(docs: DataFrame, rules: dict[str, str] = RULES, good_site: float = GOOD_SITE) -> DataFrame:
@@ -115,6 +114,13 @@ def verdicts(docs: DataFrame, rules: dict[str, str] = RULES, good_site: float =
             .withColumn("kept", ~F.col("base_failed") & (F.col("n_broken") <= allowed)).drop("site"))
 
 
+def accepted(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, in all their columns."""
+    rejected = verdicts(docs).where("not kept").select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).distinct()
+    same = docs["doc_id"].eqNullSafe(F.col("__id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("__hash"))
+    return docs.join(sized_broadcast(rejected), same, "left_anti")
+
+
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Measures and verdict of every document."""
     return verdicts(spark.read.parquet(f"{tables}/documents.parquet")).select(

@@ -185,6 +185,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         F.coalesce("n_links", F.lit(0).cast("bigint")).alias("n_links"))
 
 
+def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` in its own columns with one document, that of the smallest id, of each linked group."""
+    groups = stored(similar_documents(docs, size, percent), "similar-documents")
+    removed = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__id")).distinct()
+    kept = docs.join(sized_broadcast(removed), docs["doc_id"] == F.col("__id"), "left_anti")
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    return kept.dropDuplicates(["doc_id"]) if repeated.take(1) else kept
+
+
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share at least nine tenths of their three-word shingles."""
     return similar_documents(spark.read.parquet(f"{tables}/documents.parquet"), size=3, percent=90)
