@@ -93,45 +93,58 @@ def suffix_order(data: np.ndarray, end: np.ndarray) -> np.ndarray:
         key = key << 9 | np.where(ahead < end, data[np.minimum(ahead, n - 1)].astype(np.int64) + 1, 0)
     longest = int((end - place).max())
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ranked = key[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.concatenate([[1], ranked[1:] != ranked[:-1]]))
         if width >= longest or rank[order[-1]] == n:
-            return order
+            return np.argsort(rank * (n + 1) + place)
         ahead = place + width
         key = rank * (n + 1) + np.where(ahead < end, rank[np.minimum(ahead, n - 1)], 0)
         width *= 2
 
 
 def common_lengths(sums: np.ndarray, end: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many bytes the suffixes at ``a`` and ``b`` have in common, by bisection over hashes."""
-    low = np.zeros(len(a), np.int64)
-    high = np.minimum(end[a] - a, end[b] - b)
+    """How many bytes the suffixes at ``a`` and ``b`` have in common; 0 where below ``LENGTH``.
+
+    Hashes of the first ``LENGTH`` bytes rule most pairs out, and bisection finds the rest.
+    """
+    lengths = np.zeros(len(a), np.int64)
+    pairs = np.flatnonzero(np.minimum(end[a] - a, end[b] - b) >= LENGTH)
+    pairs = pairs[span_hashes(sums, a[pairs], a[pairs] + LENGTH) == span_hashes(sums, b[pairs], b[pairs] + LENGTH)]
+    a, b = a[pairs], b[pairs]
+    low, high = np.full(len(a), LENGTH), np.minimum(end[a] - a, end[b] - b)
     while (low < high).any():
         middle = (low + high + 1) // 2
         same = span_hashes(sums, a, a + middle) == span_hashes(sums, b, b + middle)
         low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-    return low
+    lengths[pairs] = low
+    return lengths
 
 
 def match_lengths(data: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each position, the longest match of its suffix with another, within the parts from ``first``."""
+    """For each position, the longest match of its suffix with another, within the parts from ``first``.
+
+    Matches of less than ``LENGTH`` bytes may come out shorter than they are.
+    """
     n = len(data)
-    end = np.repeat(first[1:], np.diff(first))
+    end, at = np.repeat(first[1:], np.diff(first)), np.arange(n)
     order, sums = suffix_order(data, end), prefix_hashes(data)
-    before = np.where(np.isin(order, first), -1 - np.arange(n), data[order - 1])  # a part's start ends every run
+    before = data.astype(np.int64)
+    before = np.concatenate([before[-1:], before[:-1]])
+    before[first[:-1]] = -1 - np.arange(len(first) - 1)  # a part's start ends every run
+    before = before[order]
     breaks = np.flatnonzero(before[1:] != before[:-1])
     best = np.zeros(n, np.int64)
     for edge, other in ((breaks + 1, breaks), (breaks, breaks + 1)):  # run starts, then run ends
         sampled = np.zeros(n, bool)
         sampled[first[:-1]] = True
         sampled[order[0 if other is breaks else -1]] = True  # has no neighbour on that side
-        length = np.zeros(n, np.int64)
         sampled[order[edge]] = True
+        length = np.zeros(n, np.int64)
         length[order[edge]] = common_lengths(sums, end, order[edge], order[other])
-        source = np.maximum.accumulate(np.where(sampled, np.arange(n), 0))
-        best = np.maximum(best, length[source] - (np.arange(n) - source))
+        source = np.maximum.accumulate(np.where(sampled, at, 0))
+        best = np.maximum(best, length[source] - (at - source))
     return best
 
 
