@@ -24,7 +24,8 @@ def parse_object(value: Column, fields: Iterable[str]) -> Column:
     gives a struct whose ``_corrupt_record`` holds the text.
     """
     ddl = ", ".join(f"`{name}` variant" for name in fields) + f", `{CORRUPT}` string"
-    return F.from_json(value, ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(value, ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+                                    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def is_object_parse(parsed: Column) -> Column:

@@ -320,3 +320,13 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", before)
     for n in names:
         assert got[("UTC", n)] == got[("Asia/Kolkata", n)], n
+
+
+def test_single_quotes_and_nan_are_not_json(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerflow.functions.json import is_object_parse, parse_object
+
+    rows = [("{'account':'a'}",), ('{"account":NaN}',), ('{"account":"a"}',)]
+    parsed = spark.createDataFrame(rows, "value string").select(parse_object(F.col("value"), ["account"]).alias("p"))
+    assert [r[0] for r in parsed.select(is_object_parse(F.col("p"))).collect()] == [False, False, True]
