@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.store import stored
 from ledgerflow.llm.text import mix, slices, utf8, words
 
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 5 << 20
 FOLDS, TEST_FOLD, LEFT_OUT_FOLD = 5, 1, 2
 ROUNDS = 60  # of expectation-maximisation
 END = np.uint64(0x5DEECE66D1234567)  # ends every text, and stands before its first word
