@@ -1,14 +1,18 @@
 """Jobs that write datasets: keyed logs, quarantines, compacted changelogs, versioned tables.
 
 Every job takes ``(spark, tables_dir)`` and an optional ``out_dir``; without one it writes under
-a fresh folder inside ``spark.checkpoint.dir``. Outputs are written once per folder (see
-``outputs.write_once``), so a job that stops part-way is restarted by running it again with the
-same ``out_dir``: finished datasets are kept as they are and the rest are written. The return
-value is read back from the written data.
+a fresh folder inside ``spark.checkpoint.dir``. Outputs are written once for each state of the
+input logs (see ``outputs.write_once``), so a job that stops part-way is restarted by running it
+again with the same ``out_dir``: finished datasets are kept as they are and the rest are written.
+Once a log has grown, the same call brings every output up to date. The return value is read back
+from the written data.
 """
 
 from __future__ import annotations
 
+import hashlib
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +28,39 @@ from ledgerflow.plans.outputs import (
     write_once,
 )
 from ledgerflow.session import new_run_dir
-from ledgerflow.sources.logs import LOG_ORDER, distinct_records, read_log, utc_instant
+from ledgerflow.sources.logs import LOG_ORDER, distinct_records, log_extent, read_log, utc_instant
 
 LOG_PARTITIONS = 6
 
 
-def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    return out_dir.rstrip("/") if out_dir else new_run_dir(spark, job)
+class Outputs(NamedTuple):
+    """The output folder of one job run and the input it is made from."""
+
+    spark: SparkSession
+    folder: str
+    source: str | None
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        write_once(self.spark, df, f"{self.folder}/{name}", source=self.source)
+        return self.read(name)
+
+    def write_log(self, df: DataFrame, name: str, key: Column, value: Column, **layout) -> DataFrame:
+        write_keyed_log(self.spark, df, f"{self.folder}/{name}", key, value, source=self.source, **layout)
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        return read_committed(self.spark, f"{self.folder}/{name}")
+
+    def table(self, name: str) -> str:
+        """Folder of a versioned table that is built up from this input alone."""
+        return f"{self.folder}/{name}/{hashlib.sha1((self.source or '').encode()).hexdigest()[:12]}"
+
+
+def _out(spark: SparkSession, out_dir: str | None, job: str, tables_dir: str, *logs: str) -> Outputs:
+    if not out_dir:
+        return Outputs(spark, new_run_dir(spark, job), None)
+    source = "; ".join(f"{name} {log_extent(spark, tables_dir, name)}" for name in logs)
+    return Outputs(spark, out_dir.rstrip("/"), source)
 
 
 def _json(*cols: Column | str, keep_nulls: bool = True) -> Column:
@@ -43,16 +73,14 @@ def _json(*cols: Column | str, keep_nulls: bool = True) -> Column:
 
 def dedupe_replayed_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the ATM event log without landing copies and return it."""
-    out = _out(spark, out_dir, "dedupe_replayed_records")
+    out = _out(spark, out_dir, "dedupe_replayed_records", tables_dir, inputs.ATM_EVENTS)
     log = read_log(spark, tables_dir, inputs.ATM_EVENTS)
-    write_once(spark, distinct_records(log), f"{out}/atm_event_log")
-    return read_committed(spark, f"{out}/atm_event_log")
+    return out.write(distinct_records(log), "atm_event_log")
 
 
 def _compact(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None) -> DataFrame:
-    out = _out(spark, out_dir, f"compact_{name}")
-    write_once(spark, tables.compact_changelog(read_log(spark, tables_dir, name)), f"{out}/{name}")
-    return read_committed(spark, f"{out}/{name}").select(
+    out = _out(spark, out_dir, f"compact_{name}", tables_dir, name)
+    return out.write(tables.compact_changelog(read_log(spark, tables_dir, name)), name).select(
         "partition", "offset", "record_time", "key", "value")
 
 
@@ -71,7 +99,7 @@ def compact_account_state_log(spark: SparkSession, tables_dir: str,
 # SQL profile: decode, quarantine, split, ledger, balances, re-key
 
 
-def _stage_events(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+def _stage_events(spark: SparkSession, tables_dir: str, out: Outputs) -> DataFrame:
     """Decode and de-duplicate the ATM event log once and keep it as a typed table.
 
     The raw text is kept only for records that do not decode, which go to the quarantine; all
@@ -79,15 +107,13 @@ def _stage_events(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """
     parsed = parse_atm_events(read_log(spark, tables_dir, inputs.ATM_EVENTS))
     staged = parsed.withColumn("value", F.when(F.col("status").isNotNull(), F.col("value")))
-    write_once(spark, distinct_records(staged), f"{out}/decoded")
-    return read_committed(spark, f"{out}/decoded")
+    return out.write(distinct_records(staged), "decoded")
 
 
-def _write_quarantine(spark: SparkSession, staged: DataFrame, out: str) -> DataFrame:
+def _write_quarantine(spark: SparkSession, staged: DataFrame, out: Outputs) -> DataFrame:
     bad = staged.filter(F.col("status").isNotNull()).select(
         "partition", "offset", "record_time", "key", "value", F.col("status").alias("reason"))
-    write_once(spark, bad, f"{out}/quarantine")
-    return read_committed(spark, f"{out}/quarantine")
+    return out.write(bad, "quarantine")
 
 
 def _events(staged: DataFrame) -> DataFrame:
@@ -97,53 +123,49 @@ def _events(staged: DataFrame) -> DataFrame:
 def decode_atm_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the ATM event log into a typed table and a quarantine (reason null_value or
     not_json); return the decoded rows."""
-    out = _out(spark, out_dir, "decode_atm_events")
+    out = _out(spark, out_dir, "decode_atm_events", tables_dir, inputs.ATM_EVENTS)
     staged = _stage_events(spark, tables_dir, out)
     _write_quarantine(spark, staged, out)
     return _events(staged)
 
 
-def _split_logs(spark: SparkSession, events: DataFrame, out: str, partitions: int) -> DataFrame:
+def _split_logs(spark: SparkSession, events: DataFrame, out: Outputs, partitions: int) -> DataFrame:
     """Write the withdrawals and deposits logs (one pass, one folder per branch)."""
     split = ledger.split_atm_events(events)
     value = F.when(F.col("branch") == "withdrawn",
                    _json("account", "timestamp", F.struct("amount", "atm").alias("withdrawn"))
                    ).otherwise(_json("account", "timestamp", F.struct("amount", "atm").alias("deposit")))
-    write_keyed_log(spark, split, f"{out}/split", F.col("key"), value,
-                    order=["partition", "offset"], partitions=partitions,
-                    carry=["account", "timestamp", "amount", "atm"], split_by=["branch"])
-    return read_committed(spark, f"{out}/split")
+    return out.write_log(split, "split", F.col("key"), value,
+                         order=["partition", "offset"], partitions=partitions,
+                         carry=["account", "timestamp", "amount", "atm"], split_by=["branch"])
 
 
-def _ledger_log(spark: SparkSession, legs: DataFrame, out: str, partitions: int) -> DataFrame:
+def _ledger_log(spark: SparkSession, legs: DataFrame, out: Outputs, partitions: int) -> DataFrame:
     value = _json("account", "timestamp", "amount", "atm", "transaction")
-    write_keyed_log(spark, legs, f"{out}/ledger", F.col("key"), value,
-                    order=ledger.LEG_ORDER, partitions=partitions,
-                    carry=[c for c in ledger.LEDGER_COLUMNS if c != "key"])
-    return read_committed(spark, f"{out}/ledger")
+    return out.write_log(legs, "ledger", F.col("key"), value,
+                         order=ledger.LEG_ORDER, partitions=partitions,
+                         carry=[c for c in ledger.LEDGER_COLUMNS if c != "key"])
 
 
-def _by_atm_log(spark: SparkSession, events: DataFrame, out: str, partitions: int) -> DataFrame:
+def _by_atm_log(spark: SparkSession, events: DataFrame, out: Outputs, partitions: int) -> DataFrame:
     rekeyed = ledger.rekey_by_atm(events).withColumn("key", F.col("old_key"))
     value = _json("key", "account", "timestamp", "withdrawn", "deposit")
-    write_keyed_log(spark, rekeyed, f"{out}/by_atm", F.col("atm_key"), value,
-                    order=["partition", "offset"], partitions=partitions,
-                    carry=["partition", "offset", "atm_key", "old_key", "account", "timestamp",
-                           "withdrawn", "deposit"])
-    return read_committed(spark, f"{out}/by_atm")
+    return out.write_log(rekeyed, "by_atm", F.col("atm_key"), value,
+                         order=["partition", "offset"], partitions=partitions,
+                         carry=["partition", "offset", "atm_key", "old_key", "account", "timestamp",
+                                "withdrawn", "deposit"])
 
 
-def _balance_table(spark: SparkSession, legs: DataFrame, out: str, partitions: int) -> DataFrame:
+def _balance_table(spark: SparkSession, legs: DataFrame, out: Outputs, partitions: int) -> DataFrame:
     saldo = balances.account_balances(legs.select("account", "amount"))
-    write_keyed_log(spark, saldo, f"{out}/balances", F.col("account"), _json("saldo"),
-                    order=["account"], partitions=partitions, carry=["account", "saldo"])
-    return read_committed(spark, f"{out}/balances")
+    return out.write_log(saldo, "balances", F.col("account"), _json("saldo"),
+                         order=["account"], partitions=partitions, carry=["account", "saldo"])
 
 
 def split_atm_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                      partitions: int = LOG_PARTITIONS) -> DataFrame:
     """Write the withdrawals and deposits logs keyed by record key; return their rows."""
-    out = _out(spark, out_dir, "split_atm_events")
+    out = _out(spark, out_dir, "split_atm_events", tables_dir, inputs.ATM_EVENTS)
     written = _split_logs(spark, _events(_stage_events(spark, tables_dir, out)), out, partitions)
     return written.select("branch", "partition", "offset", "key", "account", "timestamp", "amount", "atm")
 
@@ -151,7 +173,7 @@ def split_atm_events(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def atm_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                partitions: int = LOG_PARTITIONS) -> DataFrame:
     """Write the ledger log keyed by source key; return its legs."""
-    out = _out(spark, out_dir, "atm_ledger")
+    out = _out(spark, out_dir, "atm_ledger", tables_dir, inputs.ATM_EVENTS)
     legs = ledger.atm_ledger(_events(_stage_events(spark, tables_dir, out)))
     return _ledger_log(spark, legs, out, partitions).select(*ledger.LEDGER_COLUMNS)
 
@@ -159,7 +181,7 @@ def atm_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
 def rekey_by_atm(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                  partitions: int = LOG_PARTITIONS) -> DataFrame:
     """Write the events-by-ATM log keyed by the raw ATM id; return its rows."""
-    out = _out(spark, out_dir, "rekey_by_atm")
+    out = _out(spark, out_dir, "rekey_by_atm", tables_dir, inputs.ATM_EVENTS)
     written = _by_atm_log(spark, _events(_stage_events(spark, tables_dir, out)), out, partitions)
     return written.select("partition", "offset", "atm_key", "old_key", "account", "timestamp",
                           "withdrawn", "deposit")
@@ -174,7 +196,7 @@ def sql_event_flow(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     The log is parsed and de-duplicated once into a typed table; every other output reads that
     table, so the JSON is never parsed twice and landing copies count once everywhere.
     """
-    out = _out(spark, out_dir, "sql_event_flow")
+    out = _out(spark, out_dir, "sql_event_flow", tables_dir, inputs.ATM_EVENTS)
     staged = _stage_events(spark, tables_dir, out)
     _write_quarantine(spark, staged, out)
     events = _events(staged)
@@ -188,7 +210,7 @@ def partition_by_key(spark: SparkSession, tables_dir: str, out_dir: str | None =
                      partitions: int = LOG_PARTITIONS) -> DataFrame:
     """Write the ledger into ``partitions`` output partitions, each key in one partition and
     each partition in record order; return every leg with its output partition."""
-    out = _out(spark, out_dir, "partition_by_key")
+    out = _out(spark, out_dir, "partition_by_key", tables_dir, inputs.ATM_EVENTS)
     written = _ledger_log(spark, inputs.legs(spark, tables_dir), out, partitions)
     return written.select("partition", "offset", "leg", "key", "out_partition")
 
@@ -196,11 +218,10 @@ def partition_by_key(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def validate_ledger_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the ledger log, write invalid rows to a quarantine with their reason, and return
     the verdict for every record."""
-    out = _out(spark, out_dir, "validate_ledger_log")
+    out = _out(spark, out_dir, "validate_ledger_log", tables_dir, inputs.LEDGER_LOG)
     checked = distinct_records(decode.validate_ledger_log(read_log(spark, tables_dir, inputs.LEDGER_LOG)))
-    write_once(spark, checked, f"{out}/checked")
-    checked = read_committed(spark, f"{out}/checked")
-    write_once(spark, checked.filter(~F.col("valid")), f"{out}/quarantine")
+    checked = out.write(checked, "checked")
+    out.write(checked.filter(~F.col("valid")), "quarantine")
     return checked.select("partition", "offset", "account", "valid", "reason")
 
 
@@ -208,36 +229,34 @@ def validate_ledger_log(spark: SparkSession, tables_dir: str, out_dir: str | Non
 # Typed profile
 
 
-def _stage_typed(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+def _stage_typed(spark: SparkSession, tables_dir: str, out: Outputs) -> DataFrame:
     checked = distinct_records(decode.validate_typed_events(read_log(spark, tables_dir, inputs.TYPED_EVENTS)))
-    write_once(spark, checked, f"{out}/checked")
-    return read_committed(spark, f"{out}/checked")
+    return out.write(checked, "checked")
 
 
 def validate_typed_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate typed events, write rejected records to a quarantine with their reason, and
     return the verdict for every record."""
-    out = _out(spark, out_dir, "validate_typed_events")
+    out = _out(spark, out_dir, "validate_typed_events", tables_dir, inputs.TYPED_EVENTS)
     checked = _stage_typed(spark, tables_dir, out)
-    write_once(spark, checked.filter(~F.col("valid")), f"{out}/quarantine")
+    out.write(checked.filter(~F.col("valid")), "quarantine")
     return checked.select("partition", "offset", "key", "valid", "reason")
 
 
 def rekey_by_atm_typed(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        partitions: int = LOG_PARTITIONS) -> DataFrame:
     """Write accepted typed events to an events-by-ATM log keyed by the raw ATM id."""
-    out = _out(spark, out_dir, "rekey_by_atm_typed")
+    out = _out(spark, out_dir, "rekey_by_atm_typed", tables_dir, inputs.TYPED_EVENTS)
     accepted = _stage_typed(spark, tables_dir, out).filter("valid")
     return _typed_by_atm(spark, accepted, out, partitions)
 
 
-def _typed_by_atm(spark: SparkSession, accepted: DataFrame, out: str, partitions: int) -> DataFrame:
+def _typed_by_atm(spark: SparkSession, accepted: DataFrame, out: Outputs, partitions: int) -> DataFrame:
     rekeyed = ledger.rekey_by_atm_typed(accepted)
     value = _json("id", "timestamp", "withdrawn", "deposit", keep_nulls=False)
-    write_keyed_log(spark, rekeyed, f"{out}/by_atm", F.col("key"), value,
-                    order=["partition", "offset"], partitions=partitions,
-                    carry=["partition", "offset", "id", "timestamp", "withdrawn", "deposit"])
-    return read_committed(spark, f"{out}/by_atm").select(
+    return out.write_log(rekeyed, "by_atm", F.col("key"), value,
+                         order=["partition", "offset"], partitions=partitions,
+                         carry=["partition", "offset", "id", "timestamp", "withdrawn", "deposit"]).select(
         "partition", "offset", "key", "id", "timestamp", "withdrawn", "deposit")
 
 
@@ -271,20 +290,20 @@ def typed_event_app(spark: SparkSession, tables_dir: str, out_dir: str | None =
     appended state records. Every output is written once, so running the job again after a stop
     neither loses an event nor applies one twice.
     """
-    out = _out(spark, out_dir, "typed_event_app")
+    out = _out(spark, out_dir, "typed_event_app", tables_dir, inputs.TYPED_EVENTS, inputs.ACCOUNT_STATE)
     checked = _stage_typed(spark, tables_dir, out)
     quarantine = checked.filter(~F.col("valid") | F.col("key").isNull()).withColumn(
         "reason", F.coalesce(F.col("reason"), F.lit("null_key")))
-    write_once(spark, quarantine, f"{out}/quarantine")
+    out.write(quarantine, "quarantine")
 
     accepted = checked.filter("valid")
     stored = tables.stored_account_state(inputs.account_state(spark, tables_dir))
     running = typed.typed_running_balance(accepted, start=typed.opening_balances(stored))
-    write_keyed_log(spark, running, f"{out}/account_state", F.col("key"),
-                    _json("id", "saldo", keep_nulls=False), order=LOG_ORDER,
-                    partitions=partitions, carry=["partition", "offset", "record_time", "id", "saldo"])
+    state = out.write_log(running, "account_state", F.col("key"),
+                          _json("id", "saldo", keep_nulls=False), order=LOG_ORDER,
+                          partitions=partitions, carry=["partition", "offset", "record_time", "id", "saldo"])
     _typed_by_atm(spark, accepted, out, partitions)
-    return read_committed(spark, f"{out}/account_state").select(*typed.RUNNING_COLUMNS)
+    return state.select(*typed.RUNNING_COLUMNS)
 
 
 def typed_app_final_state(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -325,8 +344,8 @@ def merge_daily_balances(spark: SparkSession, tables_dir: str, out_dir: str | No
                          cutoff: str = "2026-03-20T00:00:00Z") -> DataFrame:
     """Build the balance table from legs recorded before ``cutoff``, then merge the later legs
     into it (twice: the second merge is recognised and changes nothing)."""
-    out = _out(spark, out_dir, "merge_daily_balances")
-    table = f"{out}/balances"
+    out = _out(spark, out_dir, "merge_daily_balances", tables_dir, inputs.ATM_EVENTS)
+    table = out.table("balances")
     raw = inputs.raw_legs(spark, tables_dir).select(
         "partition", "offset", "leg", "record_time", "account", "amount")
     at = utc_instant(cutoff)
@@ -353,8 +372,8 @@ def upsert_atm_master(spark: SparkSession, tables_dir: str, out_dir: str | None
                       cutoff: str = "2026-03-15T00:00:00Z") -> DataFrame:
     """Store the ATM master table as of ``cutoff``, then upsert every later changelog record
     into it (twice: the second application is recognised and changes nothing)."""
-    out = _out(spark, out_dir, "upsert_atm_master")
-    table = f"{out}/atm_master"
+    out = _out(spark, out_dir, "upsert_atm_master", tables_dir, inputs.ATM_STATE)
+    table = out.table("atm_master")
     state = inputs.atm_state(spark, tables_dir)
     at = utc_instant(cutoff)
     if latest_version(spark, table) is None:

@@ -2,9 +2,10 @@
 
 A dataset lives in a folder. Each write goes to a fresh ``attempt-<id>`` subfolder; when the data
 is complete a small commit marker ``_commit-<id>`` names the attempt. Readers use the committed
-attempt (the first by name if a race committed two identical ones). A crashed attempt has no
-marker and is ignored, so a restarted job simply writes a new attempt; a finished dataset is
-never rewritten, so running a job again leaves its outputs unchanged.
+attempt (the newest, or the first by name if a race committed two identical ones). A crashed attempt has no
+marker and is ignored, so a restarted job simply writes a new attempt. The marker also names the
+input the data came from: running a job again on the same input leaves its outputs unchanged, and
+running it on a log that has grown commits a new attempt, which readers then use.
 
 Keyed logs are written like a partitioned message log: each record goes to output partition
 ``pmod(hash(key), n)`` so that a key stays in one partition, and the files of each partition,
@@ -20,37 +21,47 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "attempt string"
+COMMIT_SCHEMA = "attempt string, source string, step int"
 
 
-def committed_attempt(spark: SparkSession, dataset_dir: str) -> str | None:
-    """Name of the committed attempt of ``dataset_dir``, or None when nothing is committed."""
+def _newest(markers: list[Row]) -> Row | None:
+    return min((m for m in markers if m.attempt), key=lambda m: (-(m.step or 0), m.attempt), default=None)
+
+
+def _committed(spark: SparkSession, dataset_dir: str) -> Row | None:
     try:
-        markers = spark.read.schema(COMMIT_SCHEMA).json(f"{dataset_dir}/_commit-*").collect()
+        return _newest(spark.read.schema(COMMIT_SCHEMA).json(f"{dataset_dir}/_commit-*").collect())
     except AnalysisException:
         return None
-    names = sorted(r.attempt for r in markers if r.attempt)
-    return names[0] if names else None
+
+
+def committed_attempt(spark: SparkSession, dataset_dir: str) -> str | None:
+    """Name of the committed attempt of ``dataset_dir``, or None when nothing is committed."""
+    done = _committed(spark, dataset_dir)
+    return done.attempt if done else None
 
 
 def write_once(spark: SparkSession, df: DataFrame, dataset_dir: str,
-               partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as Parquet unless ``dataset_dir`` already holds a committed attempt.
+               partition_by: Sequence[str] = (), source: str | None = None) -> str:
+    """Write ``df`` as Parquet unless ``dataset_dir`` already holds it.
 
-    Returns the folder holding the committed data.
+    ``source`` describes the input ``df`` is made from; committed data from another input is
+    replaced by a new attempt. Without it, any committed attempt counts. Returns the folder
+    holding the committed data.
     """
-    done = committed_attempt(spark, dataset_dir)
-    if done:
-        return f"{dataset_dir}/{done}"
+    done = _committed(spark, dataset_dir)
+    if done and source in (None, done.source):
+        return f"{dataset_dir}/{done.attempt}"
     attempt = f"attempt-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{dataset_dir}/{attempt}")
-    (spark.createDataFrame([(attempt,)], COMMIT_SCHEMA).coalesce(1).write
+    step = (done.step or 0) + 1 if done else 0
+    (spark.createDataFrame([(attempt, source, step)], COMMIT_SCHEMA).coalesce(1).write
      .mode("errorifexists").json(f"{dataset_dir}/_commit-{attempt}"))
     return f"{dataset_dir}/{attempt}"
 
@@ -92,11 +103,12 @@ def keyed_log(df: DataFrame, key: Column, value: Column, order: Sequence[str],
 
 def write_keyed_log(spark: SparkSession, df: DataFrame, dataset_dir: str, key: Column,
                     value: Column, order: Sequence[str], partitions: int = 6,
-                    carry: Sequence[str] = (), split_by: Sequence[str] = ()) -> str:
+                    carry: Sequence[str] = (), split_by: Sequence[str] = (),
+                    source: str | None = None) -> str:
     """Write a keyed log: one folder per output partition, records in ``order`` inside it when
     its files are read in file-name order."""
     rows = keyed_log(df, key, value, order, partitions, carry, split_by)
-    return write_once(spark, rows, dataset_dir, partition_by=[*split_by, "out_partition"])
+    return write_once(spark, rows, dataset_dir, partition_by=[*split_by, "out_partition"], source=source)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -143,17 +155,14 @@ def committed_paths(spark: SparkSession, pattern: str) -> list[str]:
     """
     try:
         markers = (spark.read.schema(COMMIT_SCHEMA).json(f"{pattern}/_commit-*")
-                   .select("attempt", F.col("_metadata.file_path").alias("path")).collect())
+                   .select("attempt", "step", F.col("_metadata.file_path").alias("path")).collect())
     except AnalysisException:
         return []
-    chosen: dict[str, str] = {}
+    datasets: dict[str, list[Row]] = {}
     for m in markers:
-        if not m.attempt:
-            continue
-        dataset = m.path.split("/_commit-")[0]
-        if dataset not in chosen or m.attempt < chosen[dataset]:
-            chosen[dataset] = m.attempt
-    return [f"{d}/{a}" for d, a in sorted(chosen.items())]
+        datasets.setdefault(m.path.split("/_commit-")[0], []).append(m)
+    newest = {d: _newest(rows) for d, rows in sorted(datasets.items())}
+    return [f"{d}/{m.attempt}" for d, m in newest.items() if m]
 
 
 def read_committed_many(spark: SparkSession, pattern: str, schema: str) -> DataFrame:

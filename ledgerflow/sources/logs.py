@@ -30,6 +30,13 @@ def read_log(spark: SparkSession, tables_dir: str, name: str, spread: bool = Tru
     return spread_records(log) if spread else log
 
 
+def log_extent(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """What the log ``name`` holds now: first and last offset and number of rows per partition."""
+    found = (read_log(spark, tables_dir, name, spread=False).groupBy("partition")
+             .agg(F.min("offset"), F.max("offset"), F.count(F.lit(1))).orderBy("partition").collect())
+    return ", ".join(f"{p}: {first}-{last} ({rows})" for p, first, last, rows in found)
+
+
 def spread_records(log: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Hash-partition the records by id when the scan has fewer partitions than the cluster
     has cores, so that JSON decoding uses every core.

@@ -33,7 +33,7 @@ from ledgerflow.plans.outputs import (
     write_once,
 )
 from ledgerflow.sources.logs import LOG_ORDER
-from ledgerflow.streaming.sources import DEDUPE_DELAY, distinct_records_stream, read_log_stream
+from ledgerflow.streaming.sources import distinct_records_stream, read_log_stream
 from ledgerflow.streaming.state import running_total_stream
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -48,11 +48,16 @@ def _start(writer, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
 
 
 def ledger_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
-                  delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Ledger legs derived from a streamed ATM event log, landing copies removed."""
+                  account: str | None = None) -> DataFrame:
+    """Ledger legs derived from a streamed ATM event log, landing copies removed.
+
+    With ``account`` only its legs are kept, before any state is touched.
+    """
     log = read_log_stream(spark, source_dir, max_files_per_trigger)
     legs = ledger.atm_ledger(decode.decode_atm_events(log))
-    return distinct_records_stream(legs, ledger.LEG_ID, delay)
+    if account is not None:
+        legs = legs.filter(F.col("account") == F.lit(account))
+    return distinct_records_stream(legs, ledger.LEG_ID)
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
@@ -206,8 +211,7 @@ def start_account_subscription(spark: SparkSession, source_dir: str, out_dir: st
     Legs of other accounts are filtered out before any state is touched; the account's running
     balance lives in streaming state, so several legs in one micro-batch each get their own row.
     """
-    legs = (ledger_stream(spark, source_dir, max_files_per_trigger)
-            .filter(F.col("account") == F.lit(account))
+    legs = (ledger_stream(spark, source_dir, max_files_per_trigger, account)
             .select(*ledger.LEG_ID, "record_time", "account", "amount"))
     rows = running_total_stream(legs, "account", ledger.LEG_ORDER, "amount", "saldo",
                                 ["partition", "offset", "leg", "account", "saldo"],
@@ -327,7 +331,7 @@ def start_velocity_alerts(spark: SparkSession, source_dir: str, alerts_dir: str,
     """Velocity alerts over the ledger stream. The watermark on record time bounds the window
     state; legs later than it are dropped. Gross totals only grow, so an alert once raised
     stays raised; each micro-batch writes the alerts it raised or updated."""
-    legs = ledger_stream(spark, source_dir, max_files_per_trigger, delay=watermark)
+    legs = ledger_stream(spark, source_dir, max_files_per_trigger).withWatermark("record_time", watermark)
     alerts = activity.velocity_alerts(activity.windowed_activity(legs, size, gross=True),
                                       min_movements, min_total)
 

@@ -1,9 +1,11 @@
 """Landed logs read as streams.
 
 A log folder receives Parquet files with the envelope columns as records land. The stream reads
-new files in arrival order (``maxFilesPerTrigger`` bounds a micro-batch). Landing copies are
-removed with a de-duplication whose state is bounded by a watermark on ``record_time``, the log's
-own append time: a copy is recognised as long as it lands within ``delay`` of the newest record.
+new files in arrival order; a micro-batch is bounded by its bytes, or by ``maxFilesPerTrigger``.
+
+Landing copies are recognised by record id alone, however late they arrive: log partitions can land
+days apart, so time says nothing about what is still to come. The state holds one id, without a
+value, for each record; keep it in the RocksDB state store on clusters.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.schemas import ENVELOPE
 
-# How far behind the newest record time a landing copy may still arrive and be recognised.
-DEDUPE_DELAY = "24 hours"
+# A backlog is read in micro-batches of about this size, so that no key's rows pile up in one task.
+BATCH_BYTES = 4 << 30
 
 
 def read_log_stream(spark: SparkSession, source_dir: str,
@@ -24,10 +26,11 @@ def read_log_stream(spark: SparkSession, source_dir: str,
     reader = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.parquet(source_dir)
 
 
-def distinct_records_stream(df: DataFrame, id_cols: Sequence[str],
-                            delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop repeated record ids, keeping state only for ``delay`` behind the newest record."""
-    return df.withWatermark("record_time", delay).dropDuplicatesWithinWatermark(list(id_cols))
+def distinct_records_stream(df: DataFrame, id_cols: Sequence[str]) -> DataFrame:
+    """Drop repeated record ids. No record is dropped for being late."""
+    return df.dropDuplicates(list(id_cols))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import tables
 from ledgerflow.operators.decode import decode_atm_state
-from ledgerflow.plans import batch, jobs
+from ledgerflow.plans import batch, inputs, jobs
 from ledgerflow.plans.outputs import committed_paths, read_committed
 from ledgerflow.sources.logs import read_log
+from tests.logs import event, log_df
 
 
 def _same(a, b) -> bool:
@@ -56,7 +57,8 @@ def test_sql_event_flow_outputs_and_rerun(spark, sf001, scratch_dir):
 
 def test_restart_after_partial_run(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "typed")
-    jobs._stage_typed(spark, sf001, out)          # the run stopped after its first output
+    started = jobs._out(spark, out, "typed_event_app", sf001, inputs.TYPED_EVENTS, inputs.ACCOUNT_STATE)
+    jobs._stage_typed(spark, sf001, started)      # the run stopped after its first output
     got = jobs.typed_event_app(spark, sf001, out)
     assert _same(got, batch.typed_balances_from_state(spark, sf001))
     final = jobs.typed_app_final_state(spark, sf001, out)
@@ -116,3 +118,17 @@ def test_quarantining_validators(spark, sf001, scratch_dir):
     got = jobs.validate_ledger_log(spark, sf001, out)
     assert _same(got, batch.validate_ledger_log_query(spark, sf001))
     assert read_committed(spark, f"{out}/quarantine").count() == got.filter(~F.col("valid")).count()
+
+
+def test_outputs_follow_a_log_that_grows(spark, scratch_dir):
+    tables, out = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "out")
+    path = os.path.join(tables, "atm_event_log.parquet")
+    for n, saldo in enumerate([20, 40, 60]):
+        log_df(spark, [(0, 2 * n + i, 1_773_000_000_000 + n * 1_000_000_000, "a", event("a", i, deposit=(10, "x")))
+                       for i in range(2)]).write.mode("append").parquet(path)
+        for job in (jobs.sql_event_flow, jobs.merge_daily_balances):
+            folder = f"{out}/{job.__name__}"
+            assert [r.saldo for r in job(spark, tables, folder).collect()] == [saldo]
+            assert [r.saldo for r in job(spark, tables, folder).collect()] == [saldo]
+    attempts = [f for f in os.listdir(f"{out}/sql_event_flow/ledger") if f.startswith("attempt-")]
+    assert len(attempts) == 3   # one for each state of the log, none for the runs that changed nothing

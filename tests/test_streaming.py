@@ -193,3 +193,44 @@ def test_changes_limit_ends_a_running_subscription(spark, scratch_dir):
     delivered = S.stop_when_delivered(q, spark, out, 5, poll_seconds=0.5, max_wait_seconds=120)
     assert delivered == 5
     assert not q.isActive
+
+
+def _late_files():
+    """Log partition 1 lands days behind partition 0, over four files, with copies of old records."""
+    files = []
+    for f in range(4):
+        recs = []
+        for i in range(6):
+            behind = 5 * 24 * HOUR if i % 2 else 0
+            recs.append((i % 2, f * 10 + i, BASE + 24 * HOUR * f - behind, "h" if i < 4 else "a", 10 * f + i + 1))
+        files.append(recs)
+    files[3] += [files[0][0], files[0][1]]
+    return files
+
+
+def test_records_that_land_days_late_all_count(spark, scratch_dir):
+    atm = [[(p, o, t, k, event(k, o, deposit=(n, "qx1"))) for p, o, t, k, n in recs] for recs in _late_files()]
+    source, out, table, sub = (os.path.join(scratch_dir, d) for d in ("src", "out", "table", "sub"))
+    _land(spark, atm, source)
+    S.start_ledger_sink(spark, source, out, f"{out}-ck", max_files_per_trigger=1).awaitTermination()
+    S.start_balance_table(spark, source, table, f"{table}-ck", max_files_per_trigger=1).awaitTermination()
+    S.start_account_subscription(spark, source, sub, f"{sub}-ck", "h", max_files_per_trigger=1).awaitTermination()
+    legs = ledger.atm_ledger(decode.decode_atm_events(_all(spark, atm))).dropDuplicates(ledger.LEG_ID)
+    assert _counter(S.read_ledger(spark, out), ledger.LEDGER_COLUMNS) == _counter(legs, ledger.LEDGER_COLUMNS)
+    assert _counter(S.read_balance_table(spark, table), ["account", "saldo"]) == _counter(
+        balances.account_balances(legs), ["account", "saldo"])
+    delivered = S.read_parquet_output(spark, sub, S.SUBSCRIPTION_SCHEMA)
+    assert _counter(delivered, ledger.LEG_ID) == _counter(legs.filter("account = 'h'"), ledger.LEG_ID)
+
+
+def test_typed_events_that_land_days_late_all_count(spark, scratch_dir):
+    typed_log = [[(p, o, t, k, typed_event(k, o, deposit=(n, "qx1"))) for p, o, t, k, n in recs] for recs in _late_files()]
+    source, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    _land(spark, typed_log, source)
+    S.start_typed_balances(spark, source, out, f"{out}-ck", max_files_per_trigger=1).awaitTermination()
+    got = S.read_parquet_output(spark, out, S.TYPED_SCHEMA)
+    events = _all(spark, typed_log).dropDuplicates(["partition", "offset"])
+    assert _counter(got, ["partition", "offset"]) == _counter(events, ["partition", "offset"])
+    final = got.groupBy("key").agg({"saldo": "max"})   # deposits only, so the last balance is the highest
+    want = typed.typed_running_balance(decode.valid_typed_events(events)).groupBy("key").agg({"saldo": "max"})
+    assert _counter(final, final.columns) == _counter(want, want.columns)
