@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +74,7 @@ def count_chunk(table: pa.Table, ranges: int) -> pa.Table:
     fold = table["fold"].to_numpy()[chunk.text]
     counts = []
     for chosen in ((fold != TEST_FOLD) & (fold != LEFT_OUT_FOLD), fold == LEFT_OUT_FOLD):
-        counts.append(np.bincount(np.concatenate([chunk.token[chosen], chunk.pair[chosen]]), minlength=len(chunk.keys)).astype(np.int64))
+        counts.append(np.bincount(np.concatenate([chunk.token[chosen], chunk.pair[chosen]]), minlength=len(chunk.keys)).astype(np.int32))
     cuts = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
     at = pa.array(np.concatenate([[0], np.searchsorted(chunk.keys, cuts), [len(chunk.keys)]]), pa.int32())
     lists = [pa.ListArray.from_arrays(at, pa.array(x)) for x in (chunk.keys.view(np.int64), *counts)]
@@ -81,20 +82,24 @@ def count_chunk(table: pa.Table, ranges: int) -> pa.Table:
                     ["range", "chunk", "keys", "kept", "left_out"])
 
 
-def total_range(table: pa.Table) -> pa.Table:
-    """For each chunk the totals of its keys; the row of chunk -1 has sums over all words."""
+def total_range(table: pa.Table, own: int) -> pa.Table:
+    """For each chunk the totals of its keys; the row of chunk -1 has sums over all words.
+
+    Only the first ``own`` chunks, which the weights are fitted on, need the totals without left-out texts.
+    """
     table = table.combine_chunks()
     keys, kept, left_out = (table[c].combine_chunks() for c in ("keys", "kept", "left_out"))
     known, place = np.unique(keys.flatten().to_numpy().view(np.uint64), return_inverse=True)
-    totals = [np.bincount(place, x.flatten().to_numpy(), len(known)).astype(np.int64) for x in (kept, left_out)]
-    word = known & np.uint64(1) == 1
-    sums = [[int(totals[0][word].sum()), int((totals[0][word] > 0).sum())],
-            [int((totals[0] + totals[1])[word].sum()), int(((totals[0] + totals[1])[word] > 0).sum())]]
-    at = np.concatenate([[0], np.cumsum([len(x) for x in keys])])
-    lists = [pa.ListArray.from_arrays(pa.array(np.append(at, at[-1] + 2), pa.int32()), pa.array(np.concatenate([t[place], s])))
-             for t, s in zip(totals, sums, strict=True)]
+    part, rest = (np.bincount(place, x.flatten().to_numpy(), len(known)).astype(np.int64) for x in (kept, left_out))
+    sizes, word = pc.list_value_length(keys).to_numpy(), known & np.uint64(1) == 1
+    fitted = table["chunk"].to_numpy() < own
+    lists = []
+    for total, wanted in ((part, fitted), (part + rest, np.ones(len(sizes), bool))):
+        at = np.cumsum(np.concatenate([[0], sizes * wanted, [2]]))
+        sums = [int(total[word].sum()), int((total[word] > 0).sum())]
+        lists.append(pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate([total[place[np.repeat(wanted, sizes)]], sums]))))
     return pa.table([pa.array([*table["range"].to_pylist(), 0], pa.int32()), pa.array([*table["chunk"].to_pylist(), -1], pa.int32()), *lists],
-                    ["range", "chunk", "kept", "left_out"])
+                    ["range", "chunk", "part", "whole"])
 
 
 def chances(chunk: Chunk, counts: np.ndarray, totals: Totals) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
@@ -104,15 +109,15 @@ def chances(chunk: Chunk, counts: np.ndarray, totals: Totals) -> tuple[np.ndarra
     return np.log2(before + 1).astype(np.int64), after, counts[chunk.token] / max(totals.tokens, 1), 1 / (totals.distinct + 1)
 
 
-def aligned(totals: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    totals = totals.sort_by("range").combine_chunks()
-    return tuple(totals[c].combine_chunks().flatten().to_numpy() for c in ("kept", "left_out"))
+def aligned(totals: pa.Table, column: str) -> np.ndarray:
+    """Totals of a chunk's keys, in the order of the keys."""
+    return totals.sort_by("range").combine_chunks()[column].combine_chunks().flatten().to_numpy()
 
 
 def left_out_chances(table: pa.Table, totals: pa.Table, known: Totals) -> pa.Table:
     """How many left-out tokens have which chances, rounded, in each bucket."""
     chunk = read_chunk(table)
-    bucket, after, alone, even = chances(chunk, aligned(totals)[0], known)
+    bucket, after, alone, even = chances(chunk, aligned(totals, "part"), known)
     ratios = [np.where(p > 0, np.round(STEPS * np.log2(np.maximum(p, 1e-300) / even)) + 1000, 0).astype(np.int64) for p in (after, alone)]
     key, n = np.unique((bucket * 4096 + ratios[0]) * 4096 + ratios[1], return_counts=True)
     return pa.table({"bucket": key >> 24, "after": key >> 12 & 4095, "alone": key & 4095, "n": n})
@@ -137,7 +142,7 @@ def fit_weights(rows: list, rounds: int = ROUNDS) -> np.ndarray:
 
 def score_chunk(table: pa.Table, totals: pa.Table, known: Totals, weights: np.ndarray) -> pa.Table:
     chunk, n = read_chunk(table), table.num_rows
-    counts = sum(aligned(totals))
+    counts = aligned(totals, "whole")
     bucket, after, alone, even = chances(chunk, counts, known)
     mixed = weights[bucket, 0] * after + weights[bucket, 1] * alone + weights[bucket, 2] * even
     seen = counts[chunk.token]
@@ -168,12 +173,13 @@ def scored(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     chunk = F.when(F.col("fold") == LEFT_OUT_FOLD, F.pmod(place, F.lit(own))).otherwise(F.pmod(place, F.lit(chunks)) + own)
     rows = rows.withColumn("chunk", chunk.cast("int"))
     counted = rows.groupBy("chunk").applyInArrow(
-        lambda t: count_chunk(t, chunks), "range int, chunk int, keys array<bigint>, kept array<bigint>, left_out array<bigint>")
-    totals = stored(counted.groupBy("range").applyInArrow(total_range, "range int, chunk int, kept array<bigint>, left_out array<bigint>"), "word-totals")
-    sums = totals.where("chunk = -1").select(*[F.sum(F.col(c)[i]) for c in ("kept", "left_out") for i in (0, 1)]).first()
+        lambda t: count_chunk(t, chunks), "range int, chunk int, keys array<bigint>, kept array<int>, left_out array<int>")
+    totals = stored(counted.groupBy("range").applyInArrow(
+        lambda t: total_range(t, own), "range int, chunk int, part array<bigint>, whole array<bigint>"), "word-totals")
+    sums = totals.where("chunk = -1").select(*[F.sum(F.col(c)[i]) for c in ("part", "whole") for i in (0, 1)]).first()
     part, whole = Totals(sums[0] or 0, sums[1] or 0), Totals(sums[2] or 0, sums[3] or 0)
-    lists = totals.where("chunk >= 0").groupBy("chunk")
-    left_out = (rows.where(F.col("fold") == LEFT_OUT_FOLD).groupBy("chunk").cogroup(totals.where((F.col("chunk") >= 0) & (F.col("chunk") < own)).groupBy("chunk"))
+    lists = totals.where("chunk >= 0").select("range", "chunk", "whole").groupBy("chunk")
+    left_out = (rows.where(F.col("fold") == LEFT_OUT_FOLD).groupBy("chunk").cogroup(totals.where((F.col("chunk") >= 0) & (F.col("chunk") < own)).select("range", "chunk", "part").groupBy("chunk"))
                 .applyInArrow(lambda t, s: left_out_chances(t, s, part), "bucket bigint, after bigint, alone bigint, n bigint"))
     # rounded chances take a bounded number of values, however many tokens there are
     weights = fit_weights(left_out.groupBy("bucket", "after", "alone").agg(F.sum("n")).collect())
