@@ -2,8 +2,8 @@
 
 For each site, the pages that hold a line are counted and divided by the site's pages. Lines above
 a ratio are boilerplate there; the same line may be content elsewhere. A site's list of such lines
-is at most its mean number of lines a page over the ratio, however many pages it has. Only those lists travel to the
-pages, whose text is never shuffled while there are few sites.
+is at most its mean number of lines a page over the ratio, however many pages it has. Only those
+lists travel to the pages, whose text is never shuffled while there are few sites.
 """
 
 from __future__ import annotations
@@ -86,4 +86,5 @@ def without_source_lines(docs: DataFrame) -> DataFrame:
 def page_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The visible text of every web page without its site's boilerplate."""
     pages = spark.read.parquet(f"{tables}/pages.parquet")
-    return without_boilerplate(pages.select("page_id", site_of(F.col("url")).alias("site"), page_text(F.col("html")).alias("text")))
+    # the text is read twice, and taking it out of the markup costs more than keeping it
+    return without_boilerplate(stored(pages.select("page_id", site_of(F.col("url")).alias("site"), page_text(F.col("html")).alias("text")), "page-text"))
