@@ -77,13 +77,19 @@ def overdrawn_accounts(running: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("negative_events"))
 
 
+# Epoch milliseconds of the years 1 to 9999, which Spark and its clients can show as timestamps.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def event_time_assignment(checked: DataFrame) -> DataFrame:
     """Event time per typed record: the payload timestamp (epoch ms, UTC) for accepted events,
-    else the record time; ``source`` says which."""
+    else the record time; ``source`` says which. A payload timestamp outside the years 1 to 9999
+    gives a NULL time."""
     valid = F.col("valid")
+    payload = F.when(F.col("timestamp").between(FIRST_MS, LAST_MS), F.timestamp_millis("timestamp"))
     return checked.select(
         "partition", "offset",
-        F.when(valid, F.timestamp_millis("timestamp")).otherwise(F.col("record_time"))
+        F.when(valid, payload).otherwise(F.col("record_time"))
         .alias("event_time"),
         F.when(valid, F.lit("payload")).otherwise(F.lit("record")).alias("source"))
 

@@ -330,3 +330,10 @@ def test_single_quotes_and_nan_are_not_json(spark):
     rows = [("{'account':'a'}",), ('{"account":NaN}',), ('{"account":"a"}',)]
     parsed = spark.createDataFrame(rows, "value string").select(parse_object(F.col("value"), ["account"]).alias("p"))
     assert [r[0] for r in parsed.select(is_object_parse(F.col("p"))).collect()] == [False, False, True]
+
+
+def test_event_time_out_of_range_is_null(spark):
+    log = log_df(spark, [(0, n, 1_773_000_000_000, "a", typed_event("a", at, deposit=(1, "x")))
+                         for n, at in enumerate([9_000_000_000_000_000_000, 1_773_000_000_000, -(1 << 60)])])
+    got = typed.event_time_assignment(decode.validate_typed_events(log))
+    assert rows(got.select("offset", got.event_time.isNull())) == [(0, True), (1, False), (2, True)]
