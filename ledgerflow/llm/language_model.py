@@ -7,7 +7,8 @@ left out of the counts. The final counts include that part.
 
 Texts are dealt into chunks of bounded size. A chunk adds up its own words and word pairs and sends
 one list of them to each range of hashes, where the lists of all chunks are totalled; it then gets
-back the totals of just its own entries. So neither the vocabulary nor the model has to fit in one
+back the totals of just its own entries. Ranges without entries get nothing, so the number of lists
+grows with the texts. So neither the vocabulary nor the model has to fit in one
 place, and frequent words cost no more than rare ones.
 """
 
@@ -69,16 +70,17 @@ def read_chunk(table: pa.Table) -> Chunk:
 
 
 def count_chunk(table: pa.Table, ranges: int) -> pa.Table:
-    """Counts of the chunk's words and pairs, one row for each range of hashes."""
+    """Counts of the chunk's words and pairs, one row for each range of hashes that holds any."""
     chunk = read_chunk(table)
     fold = table["fold"].to_numpy()[chunk.text]
     counts = []
     for chosen in ((fold != TEST_FOLD) & (fold != LEFT_OUT_FOLD), fold == LEFT_OUT_FOLD):
         counts.append(np.bincount(np.concatenate([chunk.token[chosen], chunk.pair[chosen]]), minlength=len(chunk.keys)).astype(np.int32))
-    cuts = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
-    at = pa.array(np.concatenate([[0], np.searchsorted(chunk.keys, cuts), [len(chunk.keys)]]), pa.int32())
+    places = (chunk.keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    first = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
+    at = pa.array(np.append(first, len(places)), pa.int32())
     lists = [pa.ListArray.from_arrays(at, pa.array(x)) for x in (chunk.keys.view(np.int64), *counts)]
-    return pa.table([pa.array(np.arange(ranges), pa.int32()), pa.array([table["chunk"][0].as_py()] * ranges, pa.int32()), *lists],
+    return pa.table([pa.array(places[first].astype(np.int32)), pa.array([table["chunk"][0].as_py()] * len(first), pa.int32()), *lists],
                     ["range", "chunk", "keys", "kept", "left_out"])
 
 

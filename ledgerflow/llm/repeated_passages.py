@@ -7,6 +7,10 @@ equal throughout are repeats as a whole. Those that differ somewhere are gathere
 indexed: a Burrows-Wheeler transform of the gathered text is cut into runs, and the length of the
 match with the next suffix in order is sampled where a run begins or ends. Elsewhere a match is one
 byte shorter than at the position before, so reading the text once gives all match lengths.
+
+A passage that stands in very many different surroundings gives its anchor more contexts than one
+task should index. The passages of such crowded anchors are counted by hash instead, which adds up
+before the shuffle and finds the same repeats.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from ledgerflow.llm.text import mix, prefix_hashes, slices, span_hashes, utf8
 LENGTH = 400
 GRAM = 64
 INDEX_BYTES = 3 << 20  # of contexts indexed together
+CROWD = 4096  # contexts of one anchor, of up to 736 bytes each, that are still indexed
+PASSAGE_ROWS = 2048  # contexts whose passages are hashed at once
 
 CONTEXT = "doc_id {}, text_hash bigint, anchor bigint, context bigint, first int, last int"
 
@@ -79,8 +85,31 @@ def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, last = (spans.field(c).to_numpy() for c in ("first", "last"))
         parts = [data[offsets[i] + a:offsets[i] + b + LENGTH].tobytes() for i, a, b in zip(owner, first, last, strict=True)]
         ids = batch.select(["doc_id", "text_hash"]).take(pa.array(owner))
-        yield pa.RecordBatch.from_arrays([*ids.columns, spans.field("anchor"), spans.field("first"), spans.field("single"), pa.array(parts, pa.binary())],
-                                         ["doc_id", "text_hash", "anchor", "first", "single", "bytes"])
+        yield pa.RecordBatch.from_arrays([*ids.columns, spans.field("anchor"), spans.field("first"), spans.field("single"), spans.field("crowded"), pa.array(parts, pa.binary())],
+                                         ["doc_id", "text_hash", "anchor", "first", "single", "crowded", "bytes"])
+
+
+def joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values in a row, and where each value starts."""
+    parts = [np.frombuffer(x.as_py(), np.uint8) for x in column]
+    return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(x) for x in parts])])
+
+
+def passage_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Start and hash of every passage of the contexts."""
+    for whole in batches:
+        for row in range(0, whole.num_rows, PASSAGE_ROWS):
+            batch = whole.slice(row, PASSAGE_ROWS)
+            data, first = joined(batch.column("bytes"))
+            start = np.arange(len(data))
+            owner = np.searchsorted(first, start, "right") - 1
+            inside = start + LENGTH <= first[owner + 1]
+            start, owner = start[inside], owner[inside]
+            passage = span_hashes(prefix_hashes(data), start, start + LENGTH).view(np.int64)
+            at = (batch.column("first").to_numpy()[owner] + start - first[owner]).astype(np.int32)
+            ids = batch.select(["doc_id", "text_hash", "single"]).take(pa.array(owner))
+            yield pa.RecordBatch.from_arrays([*ids.columns, pa.array(at), pa.array(passage)],
+                                             ["doc_id", "text_hash", "single", "first", "passage"])
 
 
 def suffix_order(data: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -151,9 +180,8 @@ def match_lengths(data: np.ndarray, first: np.ndarray) -> np.ndarray:
 def index_contexts(table: pa.Table) -> pa.Table:
     """Spans of the contexts that occur once as a whole, but hold passages of another context."""
     table = table.combine_chunks()
-    parts = [np.frombuffer(x.as_py(), np.uint8) for x in table["bytes"]]
-    first = np.concatenate([[0], np.cumsum([len(x) for x in parts])])
-    starts = np.flatnonzero(match_lengths(np.concatenate(parts), first) >= LENGTH)
+    data, first = joined(table["bytes"])
+    starts = np.flatnonzero(match_lengths(data, first) >= LENGTH)
     owner = np.searchsorted(first, starts, "right") - 1
     single = table["single"].to_numpy(zero_copy_only=False)[owner]
     starts, owner = starts[single], owner[single]
@@ -165,22 +193,32 @@ def index_contexts(table: pa.Table) -> pa.Table:
                     ["doc_id", "text_hash", "first", "last"])
 
 
-def repeats(docs: DataFrame) -> DataFrame:
+def beside(docs: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """``docs`` with what was found in the same texts; a NULL id equals a NULL id."""
+    found = found.withColumnsRenamed({"doc_id": "__id", "text_hash": "__hash"})
+    same = docs["doc_id"].eqNullSafe(found["__id"]) & (docs["text_hash"] == found["__hash"])
+    return docs.join(found, same, how).drop("__id", "__hash")
+
+
+def repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``doc_id, text_hash, first, last``: ranges of starts of repeated passages."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = stored(docs.mapInArrow(context_batches, CONTEXT.format(kind)), "contexts")
     span = F.struct("doc_id", "text_hash", "first", "last")
     kinds = stored(found.groupBy("anchor", "context").agg(F.count("*").alias("times"), F.min(span).alias("one")), "distinct-contexts")
     equal = found.join(kinds.where("times > 1").select("anchor", "context"), ["anchor", "context"], "left_semi")
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    wanted = stored(kinds.join(several, "anchor").select("anchor", "one.*", (F.col("times") == 1).alias("single")), "mixed-contexts")
-    size = wanted.agg(F.sum(F.col("last") - F.col("first") + LENGTH)).first()[0] or 0
-    by_text = wanted.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("anchor", "first", "last", "single")).alias("wanted"))
-    cut = docs.join(by_text, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "wanted").mapInArrow(
-        cut_batches, f"doc_id {kind}, text_hash bigint, anchor bigint, first int, single boolean, bytes binary")
-    partial_repeats = (cut.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(int(size // INDEX_BYTES) + 1)).alias("bucket"))
-                       .applyInArrow(lambda t: index_contexts(t), f"doc_id {kind}, text_hash bigint, first int, last int"))
-    return equal.select("doc_id", "text_hash", "first", "last").union(partial_repeats)
+    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor", (F.col("kinds") > crowd).alias("crowded"))
+    wanted = stored(kinds.join(several, "anchor").select("anchor", "one.*", (F.col("times") == 1).alias("single"), "crowded"), "mixed-contexts")
+    size = wanted.where("not crowded").agg(F.sum(F.col("last") - F.col("first") + LENGTH)).first()[0] or 0
+    by_text = wanted.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("anchor", "first", "last", "single", "crowded")).alias("wanted"))
+    cut = stored(beside(docs, by_text).select("doc_id", "text_hash", "text", "wanted").mapInArrow(
+        cut_batches, f"doc_id {kind}, text_hash bigint, anchor bigint, first int, single boolean, crowded boolean, bytes binary"), "context-bytes")
+    indexed = (cut.where("not crowded").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(int(size // INDEX_BYTES) + 1)).alias("bucket"))
+               .applyInArrow(lambda t: index_contexts(t), f"doc_id {kind}, text_hash bigint, first int, last int"))
+    passages = cut.where("crowded").mapInArrow(passage_batches, f"doc_id {kind}, text_hash bigint, single boolean, first int, passage bigint")
+    again = passages.groupBy("passage").agg(F.count("*").alias("times")).where("times > 1").select("passage")
+    counted = passages.where("single").join(again, "passage", "left_semi").select("doc_id", "text_hash", "first", F.col("first").alias("last"))
+    return equal.select("doc_id", "text_hash", "first", "last").union(indexed).union(counted)
 
 
 def remove_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +239,7 @@ def remove_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                          ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for each row of ``docs`` (``doc_id, text``).
 
     Removes every byte of a passage of ``LENGTH`` bytes that also starts anywhere else, in all its
@@ -212,10 +250,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    spans = repeats(rows).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    spans = stored(spans, "repeated-spans").withColumnsRenamed({"doc_id": "__id", "text_hash": "__hash"})
-    same = rows["doc_id"].eqNullSafe(F.col("__id")) & (rows["text_hash"] == F.col("__hash"))
-    return rows.join(spans, same, "left").select("doc_id", "text", "spans").mapInArrow(
+    spans = repeats(rows, crowd).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    return beside(rows, stored(spans, "repeated-spans"), "left").select("doc_id", "text", "spans").mapInArrow(
         remove_batches, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 

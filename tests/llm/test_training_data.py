@@ -148,7 +148,8 @@ def test_pieces_match_the_library_and_cover_the_text(docs):
         assert coder.encode(text).text == library.decode(library.encode(text))
 
 
-def test_repeated_passages(docs, empty):
+@pytest.mark.parametrize("crowd", [repeated_passages.CROWD, 2])
+def test_repeated_passages(docs, empty, crowd):
     texts = {r[0]: (r[1] or "").encode() for r in ROWS}
     size = repeated_passages.LENGTH
     seen = Counter(t[i:i + size] for t in texts.values() for i in range(len(t) - size + 1))
@@ -159,11 +160,19 @@ def test_repeated_passages(docs, empty):
             if seen[t[i:i + size]] > 1:
                 gone.update(range(i, i + size))
         want[k] = len(gone), sum(i - 1 not in gone for i in gone), bytes(c for i, c in enumerate(t) if i not in gone)
-    found = repeated_passages.without_repeats(docs).collect()
+    found = repeated_passages.without_repeats(docs, crowd).collect()
     assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == want
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+def test_repeated_passages_of_texts_without_id(spark):
+    rng = random.Random(7)
+    passage, *around = ("".join(rng.choices("abcdefgh ", k=500)) for _ in range(5))
+    rows = [(None, around[0] + passage + around[1]), (None, around[2] + passage), (1, passage + around[3])]
+    found = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.n_removed for r in found} == {500}
+
+
 def test_language_model(docs, empty):
     found = {r.doc_id: r for r in language_model.scored(docs, chunk_bytes=5000).collect()}
     tokens = {k: [w.translate({c: c + 32 for c in range(65, 91)}) for w in WORD.findall(t or "")] + [""] for k, t, *_ in ROWS}
