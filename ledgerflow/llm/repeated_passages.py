@@ -27,7 +27,7 @@ from ledgerflow.llm.text import mix, prefix_hashes, slices, span_hashes, utf8
 
 LENGTH = 400
 GRAM = 64
-INDEX_BYTES = 3 << 20  # of contexts indexed together
+INDEX_BYTES = 1 << 18  # of contexts indexed together; small enough for a processor's cache
 CROWD = 4096  # contexts of one anchor, of up to 736 bytes each, that are still indexed
 PASSAGE_ROWS = 2048  # contexts whose passages are hashed at once
 
