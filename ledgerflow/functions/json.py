@@ -15,17 +15,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_one_object(value: Column) -> Column:
+    """True when the whole text is one JSON object; false or NULL for any other text.
+
+    A parser stops at the end of the first value and never sees what follows. So the text is put
+    into an array before a closing element: anything after the object breaks the array or adds to it.
+    """
+    end = "end of text"
+    parts = F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{end}":0}}]')), f"array<struct<`{end}`: int>>", STRICT)
+    return parts == F.array(*[F.struct(F.lit(x).cast("int").alias(end)) for x in (None, 0)])
 
 
 def parse_object(value: Column, fields: Iterable[str]) -> Column:
     """Parse a JSON text into ``struct<field variant, ..., _corrupt_record string>``.
 
-    NULL input gives NULL; an empty text gives NULL; any other text that is not a JSON object
-    gives a struct whose ``_corrupt_record`` holds the text.
+    NULL input gives NULL; any text that is not one JSON object, text after an object included,
+    gives a struct whose ``_corrupt_record`` is set.
     """
     ddl = ", ".join(f"`{name}` variant" for name in fields) + f", `{CORRUPT}` string"
-    return F.from_json(value, ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
-                                    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    text = F.when(value.isNull() | is_one_object(value), value).otherwise("[]")
+    return F.from_json(text, ddl, STRICT | {"columnNameOfCorruptRecord": CORRUPT})
 
 
 def is_object_parse(parsed: Column) -> Column:

@@ -57,14 +57,15 @@ def typed_final_balances(valid_events: DataFrame, stored: DataFrame) -> DataFram
     """
     per_key = (valid_events.filter(F.col("key").isNotNull())
                .groupBy("key")
-               .agg(F.sum(typed_change()).alias("change"),
-                    F.max_by("id", F.struct(*LOG_ORDER)).alias("id")))
-    start = opening_balances(stored)
-    touched = (per_key.join(start, "key", "left")
-               .select("key", "id", (F.coalesce("start", F.lit(0)) + F.col("change")).alias("saldo")))
-    untouched = (stored.filter(~F.col("closed")).select("key", "id", "saldo")
-                 .join(per_key.select("key"), "key", "left_anti"))
-    return touched.unionByName(untouched)
+               .agg(F.count(F.lit(1)).alias("events"), F.sum(typed_change()).alias("change"),
+                    F.max_by("id", F.struct(*LOG_ORDER)).alias("last_id")))
+    state = stored.select("key", "id", "saldo", "closed")
+    touched = F.col("events").isNotNull()
+    opening = F.when(F.col("closed"), F.lit(0)).otherwise(F.coalesce("saldo", F.lit(0)))
+    return (per_key.join(state, "key", "full_outer")
+            .filter(touched | ~F.col("closed"))
+            .select("key", F.when(touched, F.col("last_id")).otherwise(F.col("id")).alias("id"),
+                    F.when(touched, opening + F.col("change")).otherwise(F.col("saldo")).alias("saldo")))
 
 
 def overdrawn_accounts(running: DataFrame) -> DataFrame:

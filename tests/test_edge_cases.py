@@ -322,14 +322,17 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
         assert got[("UTC", n)] == got[("Asia/Kolkata", n)], n
 
 
-def test_single_quotes_and_nan_are_not_json(spark):
+def test_only_one_whole_object_is_json(spark):
     from pyspark.sql import functions as F
 
     from ledgerflow.functions.json import is_object_parse, parse_object
 
-    rows = [("{'account':'a'}",), ('{"account":NaN}',), ('{"account":"a"}',)]
-    parsed = spark.createDataFrame(rows, "value string").select(parse_object(F.col("value"), ["account"]).alias("p"))
-    assert [r[0] for r in parsed.select(is_object_parse(F.col("p"))).collect()] == [False, False, True]
+    good = ['{"account":"a"}', ' {"account":{"n":[1, {}]}}\n', "{}"]
+    # made-up texts, malformed on purpose
+    bad = ["{'account':'a'}", '{"account":NaN}', '{"account":"a"} trailing', '{"account":"a"}{"account":"b"}', '{"account":"a"},{}',
+           '{"account":"a"}] x', '{"account":"a"}}', '{"account":', "[{}]", "null", "1", "", None]
+    parsed = spark.createDataFrame([(x,) for x in good + bad], "value string").select("value", parse_object(F.col("value"), ["account"]).alias("p"))
+    assert [r[0] for r in parsed.where(is_object_parse(F.col("p"))).select("value").collect()] == good
 
 
 def test_event_time_out_of_range_is_null(spark):
