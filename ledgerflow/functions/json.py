@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 CORRUPT = "_corrupt_record"
 STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A text that is one pair of braces with at most one more level inside, and strings without escapes.
+# Nothing can follow its object, so such texts, nearly all of a log, need no second look.
+_PLAIN = r'[^{}"]++|"[^"\\]*+"'
+ONE_PAIR_OF_BRACES = rf'^\s*+\{{(?:{_PLAIN}|\{{(?:{_PLAIN})*+\}})*+\}}\s*+$'
+
 
 def is_one_object(value: Column) -> Column:
     """True when the whole text is one JSON object; false or NULL for any other text.
@@ -36,7 +41,7 @@ def parse_object(value: Column, fields: Iterable[str]) -> Column:
     gives a struct whose ``_corrupt_record`` is set.
     """
     ddl = ", ".join(f"`{name}` variant" for name in fields) + f", `{CORRUPT}` string"
-    text = F.when(value.isNull() | is_one_object(value), value).otherwise("[]")
+    text = F.when(value.isNull() | value.rlike(ONE_PAIR_OF_BRACES) | is_one_object(value), value).otherwise("[]")
     return F.from_json(text, ddl, STRICT | {"columnNameOfCorruptRecord": CORRUPT})
 
 
