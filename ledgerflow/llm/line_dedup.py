@@ -1,9 +1,10 @@
 """Drop the lines that a site repeats on many of its pages, such as menus and footers.
 
-For each site, the pages that hold a line are counted and divided by the site's pages. Lines above
-a ratio are boilerplate there; the same line may be content elsewhere. A site's list of such lines
-is at most its mean number of lines a page over the ratio, however many pages it has. Only those
-lists travel to the pages, whose text is never shuffled while there are few sites.
+For each site, the different pages that hold a line are counted and divided by the site's pages.
+Lines above a ratio are boilerplate there; the same line may be content elsewhere. Copies and near
+copies of a page don't make its text boilerplate. A site's list of such lines is at most its mean
+number of lines a page over the ratio, however many pages it has. Only those lists travel to the
+pages, whose text is never shuffled while there are few sites.
 """
 
 from __future__ import annotations
@@ -42,16 +43,35 @@ def site_of(url: Column) -> Column:
     return F.when(host != "", host)
 
 
+def page_sketches(pages: DataFrame) -> DataFrame:
+    """``site, lines``: hash and length of each line that has a word, once for each different text of a site."""
+    worded = F.array_distinct(F.filter(F.split("text", "\n"), lambda x: x.rlike(WORD)))
+    lines = F.transform(worded, lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("size")))
+    return (pages.where("text is not null").select("site", F.xxhash64("text").alias("page"), lines.alias("lines"))
+            .dropDuplicates(["site", "page"]).drop("page"))
+
+
+def line_lists(lines: DataFrame, totals: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+    """``of, common``: for each site the ``line`` hashes that enough of its pages hold."""
+    counts = lines.groupBy("site", "line").agg(F.count("*").alias("held")).where(F.col("held") >= min_pages)
+    held = counts.join(sized_broadcast(totals), F.col("site").eqNullSafe(F.col("of")))
+    return held.where(F.col("held") > ratio * F.col("pages")).groupBy("of").agg(F.collect_list("line").alias("common"))
+
+
 def boilerplate(pages: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``site, lines``: hashes of the lines that more than ``ratio`` of the site's pages hold."""
-    own = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: x.rlike(WORD)), lambda x: F.xxhash64(x)))
-    # a NULL line stands for the page itself, so pages and lines are counted in one pass
-    rows = pages.select("site", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), F.coalesce(own, F.array().cast("array<bigint>")))).alias("line"))
-    counts = stored(rows.groupBy("site", "line").agg(F.count("*").alias("held"))
-                    .where((F.col("held") >= min_pages) | F.col("line").isNull()), "line-counts")
-    totals = counts.where("line is null").select(F.col("site").alias("of"), F.col("held").alias("pages"))
-    common = counts.where("line is not null").join(sized_broadcast(totals), F.col("site").eqNullSafe(F.col("of")))
-    return common.where(F.col("held") > ratio * F.col("pages")).groupBy("site").agg(F.collect_list("line").alias("lines"))
+    """``of, common``: hashes of the lines that more than ``ratio`` of the pages of site ``of`` hold.
+
+    Copies of a page count once. Near copies share most of their text, which is no boilerplate
+    for that, so only pages with at least half of their text to themselves speak for a line.
+    """
+    sketches = stored(page_sketches(pages), "page-lines")
+    totals = stored(sketches.groupBy(F.col("site").alias("of")).agg(F.count("*").alias("pages")), "site-pages")
+    repeated = stored(line_lists(sketches.select("site", F.explode("lines.line").alias("line")), totals, ratio, min_pages), "repeated-lines")
+    met = sketches.join(sized_broadcast(repeated), F.col("site").eqNullSafe(F.col("of")))
+    shared = F.filter("lines", lambda x: F.array_contains("common", x["line"]))
+    length = lambda lines: F.aggregate(lines, F.lit(0).cast("bigint"), lambda n, x: n + x["size"])
+    own = met.select("site", shared.alias("shared"), length(F.col("lines")).alias("size")).where(2 * length(F.col("shared")) <= F.col("size"))
+    return stored(line_lists(own.select("site", F.explode("shared.line").alias("line")), totals, ratio, min_pages), "boilerplate")
 
 
 def without_boilerplate(pages: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -61,7 +81,7 @@ def without_boilerplate(pages: DataFrame, ratio: float = RATIO, min_pages: int =
     replaced. Lines are compared whole, and lines without a word are never counted or removed.
     Pages without a site count as one site. A NULL text stays NULL.
     """
-    lists = boilerplate(pages.select("site", "text"), ratio, min_pages).select(F.col("site").alias("__site"), F.col("lines").alias("__lines"))
+    lists = boilerplate(pages.select("site", "text"), ratio, min_pages).select(F.col("of").alias("__site"), F.col("common").alias("__lines"))
     joined = pages.drop("n_removed").join(sized_broadcast(lists), pages["site"].eqNullSafe(lists["__site"]), "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda x: ~F.array_contains("__lines", F.xxhash64(x)) | ~x.rlike(WORD))

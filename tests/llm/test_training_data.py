@@ -82,10 +82,14 @@ def test_site_records_shrink_small_sites(spark):
 
 
 def test_line_dedup(docs, empty):
-    held, pages = Counter(), Counter(r[2] for r in ROWS)
-    for _, t, site, _ in ROWS:
-        held.update((site, x) for x in {*(t or "").split("\n")} if WORD.search(x))
-    keep = lambda site, x: not (held[site, x] >= 3 and held[site, x] > 0.1 * pages[site])
+    texts = {(site, t) for _, t, site, _ in ROWS if t is not None}
+    pages = Counter(site for site, _ in texts)
+    lines = lambda t: {x for x in t.split("\n") if WORD.search(x)}
+    common = lambda held: {k for k, n in held.items() if n >= 3 and n > 0.1 * pages[k[0]]}
+    repeated = common(Counter((s, x) for s, t in texts for x in lines(t)))
+    shared = {(s, t): {x for x in lines(t) if (s, x) in repeated} for s, t in texts}
+    gone = common(Counter((s, x) for (s, t), found in shared.items() if 2 * sum(map(len, found)) <= sum(map(len, lines(t))) for x in found))
+    keep = lambda site, x: (site, x) not in gone
     want = {k: t if t is None else "\n".join(x for x in t.split("\n") if keep(s, x)) for k, t, s, _ in ROWS}
     found = line_dedup.without_boilerplate(docs.withColumn("site", F.col("source")), 0.1, 3)
     assert {r.doc_id: r.text for r in found.collect()} == want and want != {r[0]: r[1] for r in ROWS}
@@ -93,6 +97,16 @@ def test_line_dedup(docs, empty):
     assert line_dedup.without_source_lines(empty).count() == 0
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    rng = random.Random(3)
+    prose = lambda: " ".join(rng.choices(["sun", "sea", "sky", "air", "ice", "oak"], k=30))
+    copied, edited = [prose() for _ in range(6)], [prose() for _ in range(6)]
+    texts = [[prose(), prose()] for _ in range(40)] + [copied] * 40 + [[*edited[:5], f"{edited[5]} {k}"] for k in range(40)]
+    rows = [(k, "s", "\n".join(["Menu", *lines])) for k, lines in enumerate(texts)]
+    found = line_dedup.without_boilerplate(spark.createDataFrame(rows, "doc_id bigint, site string, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {k: "\n".join(lines) for k, lines in enumerate(texts)}
+
+
 def test_page_text(spark):
     html = "<title>T</title><script>x('<p>')</script><p>a &amp; <b>b</b><br>c</p><!-- no -->"
     row = spark.createDataFrame([(html, "HTTPS://u@Host.example:80/x")], "h string, u string").select(line_dedup.page_text(F.col("h")), line_dedup.site_of(F.col("u"))).first()
