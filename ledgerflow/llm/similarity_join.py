@@ -186,12 +186,25 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
 
 def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` in its own columns with one document, that of the smallest id, of each linked group."""
-    groups = stored(similar_documents(docs, size, percent), "similar-documents")
-    removed = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__id")).distinct()
-    kept = docs.join(sized_broadcast(removed), docs["doc_id"] == F.col("__id"), "left_anti")
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    return kept.dropDuplicates(["doc_id"]) if repeated.take(1) else kept
+    """``docs`` in its own columns with one document, that of the smallest id, of each linked group.
+
+    Documents are told apart by id and text, so ids may be NULL or shared by different texts. An id
+    comes before NULL. Texts without words aren't linked; only rows with equal id and text are one.
+    """
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    rows = stored(docs.groupBy("doc_id", text_hash.alias("hash")).count(), "document-rows")
+    found = similar_documents(docs.select(text_hash.alias("doc_id"), "text"), size, percent).where("n_shingles > 0")
+    groups = stored(found.groupBy(F.col("doc_id").alias("hash")).agg(F.min("component_id").alias("component")), "similar-documents")
+    order = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "hash")
+    first = rows.groupBy("hash").agg(F.min(order).alias("row")).join(groups, "hash")
+    chosen = first.groupBy("component").agg(F.min("row").alias("row")).select(F.col("row.doc_id").alias("__id"), F.col("row.hash").alias("__hash"))
+    same = lambda left, right: left["doc_id"].eqNullSafe(right["__id"]) & (left["hash"] == right["__hash"])
+    worded = rows.join(groups, "hash", "left_semi")
+    removed = stored(worded.join(chosen, same(worded, chosen), "left_anti").select(F.col("doc_id").alias("__id"), F.col("hash").alias("__hash")), "removed-documents")
+    kept = docs.join(sized_broadcast(removed), docs["doc_id"].eqNullSafe(removed["__id"]) & (text_hash == removed["__hash"]), "left_anti")
+    if rows.where("count > 1").take(1):
+        kept = kept.withColumn("__hash", text_hash).dropDuplicates(["doc_id", "__hash"]).drop("__hash")
+    return kept
 
 
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -129,6 +129,15 @@ def test_similarity_join(docs, empty, size, percent):
     assert similarity_join.similar_documents(empty, size, percent).count() == 0
 
 
+def test_one_of_each_tells_rows_apart_by_id_and_text(spark):
+    rng = random.Random(4)
+    a, b, c, d, e = (" ".join(f"{x}{rng.randrange(10**6)}" for _ in range(60)) for x in "abcde")
+    rows = [(None, a), (None, b), (None, b + " more"), (None, c), (None, c), (1, d), (1, e), (2, d + " more"), (3, a + " more"), (4, ""), (5, None), (5, None)]
+    kept = similarity_join.one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    found = Counter((r.doc_id, (r.text or "")[:1]) for r in kept)
+    assert found == Counter([(3, "a"), (None, "b"), (None, "c"), (1, "d"), (1, "e"), (4, ""), (5, "")])
+
+
 def test_token_counts_match_greedy_search(docs):
     from sentencepiece import sentencepiece_model_pb2 as proto
 
