@@ -17,7 +17,7 @@ from ledgerflow.llm.store import stored
 from ledgerflow.operators.joins import sized_broadcast
 
 RATIO = 0.05  # share of a site's pages from which a line is boilerplate
-MIN_PAGES = 5  # pages that must hold the line at least, so that small sites keep their text
+MIN_PAGES = 5  # pages that must hold the line at least, or half of the pages of a smaller site
 
 # What to do with markup, in this order, to get the lines that a reader sees.
 MARKUP = [
@@ -52,14 +52,19 @@ def page_sketches(pages: DataFrame) -> DataFrame:
 
 
 def line_lists(lines: DataFrame, totals: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    """``of, common``: for each site the ``line`` hashes that enough of its pages hold."""
-    counts = lines.groupBy("site", "line").agg(F.count("*").alias("held")).where(F.col("held") >= min_pages)
+    """``of, common``: for each site the ``line`` hashes that enough of its pages hold.
+
+    That is more than ``ratio`` of them and at least ``min_pages``, so that chance repeats stay.
+    On sites of fewer than twice ``min_pages`` pages half of them are enough, but never one alone.
+    """
+    counts = lines.groupBy("site", "line").agg(F.count("*").alias("held")).where("held > 1")
     held = counts.join(sized_broadcast(totals), F.col("site").eqNullSafe(F.col("of")))
-    return held.where(F.col("held") > ratio * F.col("pages")).groupBy("of").agg(F.collect_list("line").alias("common"))
+    enough = (F.col("held") > ratio * F.col("pages")) & (F.col("held") >= F.least(F.lit(min_pages), F.col("pages") / 2))
+    return held.where(enough).groupBy("of").agg(F.collect_list("line").alias("common"))
 
 
 def boilerplate(pages: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``of, common``: hashes of the lines that more than ``ratio`` of the pages of site ``of`` hold.
+    """``of, common``: hashes of the lines that site ``of`` repeats on enough of its pages.
 
     Copies of a page count once. Near copies share most of their text, which is no boilerplate
     for that, so only pages with at least half of their text to themselves speak for a line.

@@ -85,7 +85,7 @@ def test_line_dedup(docs, empty):
     texts = {(site, t) for _, t, site, _ in ROWS if t is not None}
     pages = Counter(site for site, _ in texts)
     lines = lambda t: {x for x in t.split("\n") if WORD.search(x)}
-    common = lambda held: {k for k, n in held.items() if n >= 3 and n > 0.1 * pages[k[0]]}
+    common = lambda held: {k for k, n in held.items() if n >= max(2, min(3, pages[k[0]] / 2)) and n > 0.1 * pages[k[0]]}
     repeated = common(Counter((s, x) for s, t in texts for x in lines(t)))
     shared = {(s, t): {x for x in lines(t) if (s, x) in repeated} for s, t in texts}
     gone = common(Counter((s, x) for (s, t), found in shared.items() if 2 * sum(map(len, found)) <= sum(map(len, lines(t))) for x in found))
@@ -107,6 +107,14 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert {r.doc_id: r.text for r in found} == {k: "\n".join(lines) for k, lines in enumerate(texts)}
 
 
+def test_small_sites_lose_their_menus(spark):
+    rows = [(f"site of {n}", n, f"Menu\n{'Twice' if k < 2 else 'Once'} on {n if k < 2 else k}\nThe own text of page {k} of {n}") for n in (1, 2, 3, 4, 9, 30) for k in range(n)]
+    found = line_dedup.without_boilerplate(spark.createDataFrame(rows, "site string, n int, text string")).collect()
+    assert {r.n for r in found if "Menu" in r.text} == {1}
+    # a line on two pages is site-wide only where these are half of all
+    assert {r.n for r in found if "Twice" in r.text} == {1, 9, 30} and all("own text" in r.text for r in found)
+
+
 def test_page_text(spark):
     html = "<title>T</title><script>x('<p>')</script><p>a &amp; <b>b</b><br>c</p><!-- no -->"
     row = spark.createDataFrame([(html, "HTTPS://u@Host.example:80/x")], "h string, u string").select(line_dedup.page_text(F.col("h")), line_dedup.site_of(F.col("u"))).first()
