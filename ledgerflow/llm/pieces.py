@@ -13,7 +13,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +23,6 @@ MARK = "▁"  # stands for a space in pieces
 KEPT_CHUNKS = 400_000  # distinct chunks that a worker remembers; about 100 MB
 
 
-class Encoded(NamedTuple):
-    """Piece ids as little-endian unsigned 32-bit integers, and what the model decodes them to."""
-
-    ids: bytes
-    text: str
-
-
 class CharacterMap:
     """The model's compiled character map: a double-array trie, then the replacement strings."""
 
@@ -76,6 +68,8 @@ class PieceEncoder:
             raise ValueError("models that keep plain spaces or mark the ends of words are not supported")
         if not spec.trainer_spec.byte_fallback:
             raise ValueError("models without pieces for single bytes are not supported")
+        if spec.denormalizer_spec.precompiled_charsmap:
+            raise ValueError("models that change decoded texts are not supported")
         # texts arrive normalised, so the processor must leave them alone
         rules.Clear()
         rules.name, rules.add_dummy_prefix, rules.remove_extra_whitespaces, rules.escape_whitespaces = "identity", False, False, False
@@ -85,8 +79,10 @@ class PieceEncoder:
         self.chunks = re.compile(".+" if crossed else f"{MARK}*[^{MARK}]+|{MARK}+", re.DOTALL)
         self.lengths = np.array([1 if p.type == p.BYTE else len(p.piece.encode()) for p in spec.pieces], np.int64)
         self.begin, self.end = (np.array([i], "<u4").tobytes() for i in (spec.trainer_spec.bos_id, spec.trainer_spec.eos_id))
+        special = {spec.trainer_spec.unk_id: spec.trainer_spec.unk_surface.encode()} | {i: b"" for i, p in enumerate(spec.pieces) if p.type == p.CONTROL}
+        self.surfaces = [special[i] if i in special else bytes([int(p.piece[3:5], 16)]) if p.type == p.BYTE else p.piece.replace(MARK, " ").encode()
+                         for i, p in enumerate(spec.pieces)]
         self.ids: dict[str, bytes] = {}
-        self.surfaces: dict[str, str] = {}
 
     def normalised(self, text: str) -> tuple[str, np.ndarray | None]:
         """The text as the model sees it; with a character map, also the source of each byte."""
@@ -122,23 +118,25 @@ class PieceEncoder:
         """Segment the chunks that aren't known yet."""
         if len(self.ids) > KEPT_CHUNKS:
             self.ids.clear()
-            self.surfaces.clear()
         new = [c for c in chunks if c not in self.ids]
         found = self.model.encode(new, num_threads=1) if new else []
-        for chunk, ids, surface in zip(new, found, self.model.decode(found, num_threads=1) if new else [], strict=True):
-            self.ids[chunk], self.surfaces[chunk] = np.array(ids, "<u4").tobytes(), surface
+        for chunk, ids in zip(new, found, strict=True):
+            self.ids[chunk] = np.array(ids, "<u4").tobytes()
 
     def split(self, text: str) -> list[str]:
         marked = text.replace(" ", MARK)
         return self.chunks.findall(MARK + marked if self.prefix and text else marked)
 
-    def encode(self, text: str) -> Encoded:
+    def encode(self, text: str) -> bytes:
+        """Piece ids as little-endian unsigned 32-bit integers."""
         chunks = self.split(self.normalised(text)[0])
         self.learn(set(chunks))
-        surface = "".join(map(self.surfaces.__getitem__, chunks))
-        if self.prefix and surface[:1] == " ":
-            surface = surface[1:]
-        return Encoded(self.begin + b"".join(map(self.ids.__getitem__, chunks)) + self.end, surface)
+        return self.begin + b"".join(map(self.ids.__getitem__, chunks)) + self.end
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that piece ids stand for, without the space that the model puts first."""
+        text = b"".join(map(self.surfaces.__getitem__, ids.tolist())).decode(errors="replace")
+        return text[1:] if self.prefix and text[:1] == " " else text
 
     def spans(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each piece starts and ends in the text's UTF-8 bytes; begin and end ids are empty."""
@@ -175,7 +173,7 @@ def encode_batches(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[
             batch = whole.slice(first, 64)
             ids, starts, ends = [], [], []
             for text in batch.column("text").to_pylist():
-                found = np.frombuffer(coder.encode(text or "").ids, "<u4").astype(np.int32)
+                found = np.frombuffer(coder.encode(text or ""), "<u4").astype(np.int32)
                 start, end = coder.spans(text or "", found)
                 ids.append(found)
                 starts.append(start.astype(np.int32))
@@ -196,21 +194,23 @@ def encoded(docs: DataFrame, model: bytes) -> DataFrame:
 
 def digest_batches(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
     coder = encoder(model)
-    for batch in batches:
-        found = [coder.encode(text.as_py() or "") for text in batch.column("text")]
+    digest = lambda *parts: hashlib.sha256(b"".join(parts)).hexdigest()
+    for batch in encode_batches(batches, model):
+        ids, starts, ends = ([x.values.to_numpy() for x in batch.column(name)] for name in ("ids", "starts", "ends"))
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"),
-            pa.array([len(x.ids) // 4 for x in found], pa.int64()),
-            pa.array([hashlib.sha256(x.ids).hexdigest() for x in found]),
-            pa.array([hashlib.sha256(x.text.encode()).hexdigest() for x in found]),
-        ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            pa.array([len(x) for x in ids], pa.int64()),
+            pa.array([digest(x.astype("<u4").tobytes()) for x in ids], pa.string()),
+            pa.array([digest(coder.decode(x).encode()) for x in ids], pa.string()),
+            pa.array([digest(a.astype("<u4").tobytes(), b.astype("<u4").tobytes()) for a, b in zip(starts, ends, strict=True)], pa.string()),
+        ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "spans_sha256"])
 
 
 def encoding_digests(spark: SparkSession, tables: str) -> DataFrame:
-    """Length and fingerprint of every document's piece ids, and of the text they decode to.
+    """Length and fingerprint of every document's piece ids, of the text they decode to and of their source bytes.
 
     Two runs, or two versions of a tokenizer, agree on a document when the fingerprints do.
     """
     return spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").mapInArrow(
         partial(digest_batches, model=read_model()),
-        "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+        "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string, spans_sha256 string")

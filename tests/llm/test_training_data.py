@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 import re
@@ -176,7 +177,22 @@ def test_pieces_match_the_library_and_cover_the_text(docs):
         assert b"".join(data[a:b] for a, b in zip(r.starts, r.ends, strict=True)) == data
     coder = pieces.encoder(model)
     for text in (" a  b ", "▁ ▁a", "日本 🙂", "<s>\0\n"):
-        assert coder.encode(text).text == library.decode(library.encode(text))
+        assert coder.decode(np.frombuffer(coder.encode(text), "<u4")) == library.decode(library.encode(text))
+
+
+def test_digests_cover_ids_text_and_spans(spark, scratch_dir):
+    from sentencepiece import SentencePieceProcessor
+
+    library = SentencePieceProcessor(model_proto=pieces.read_model())
+    texts = {r[0]: r[1] or "" for r in ROWS}
+    spark.createDataFrame(ROWS, "doc_id bigint, text string, source string, score string").write.parquet(f"{scratch_dir}/documents.parquet")
+    spans = {r.doc_id: [*r.starts, *r.ends] for r in pieces.encoded(spark.read.parquet(f"{scratch_dir}/documents.parquet"), pieces.read_model()).collect()}
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    for r in pieces.encoding_digests(spark, scratch_dir).collect():
+        ids = library.encode(texts[r.doc_id], add_bos=True, add_eos=True)
+        assert (r.n_tokens, r.ids_sha256) == (len(ids), digest(np.array(ids, "<u4").tobytes()))
+        assert r.decoded_sha256 == digest(library.decode(ids).encode())
+        assert r.spans_sha256 == digest(np.array(spans[r.doc_id], "<u4").tobytes())
 
 
 @pytest.mark.parametrize("crowd", [repeated_passages.CROWD, 2])
