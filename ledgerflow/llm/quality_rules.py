@@ -2,9 +2,10 @@
 
 Every document is measured once. Failures of the rules are added up for each site (the
 ``source`` column), and the sites' failure rates are shrunk towards the overall rate with a beta
-prior fitted to all sites, so that a site of few documents isn't judged by chance. A site with a good record may break one rule in a
-document; elsewhere a document must break none. A document that breaks no rule is always kept,
-whatever its site. Only built-in functions are used.
+prior fitted to all sites, so that a site of few documents isn't judged by chance. A site whose
+rate is far below the overall one may break one rule in a document; elsewhere a document must break
+none. A document that breaks no rule is always kept, whatever its site. Only built-in functions are
+used.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ RULES = {
     "repeats_lines": "n_dup_lines > 0.4 * n_lines",
     "repeats_words": "n_repeat_words > 0.4 * n_words",
 }
-# Shrunk failure rate up to which a site has a good record.
-GOOD_SITE = 0.05
+# Shrunk failure rate, as a share of the overall rate, up to which a site has a good record.
+GOOD_SITE = 0.5
 
 
 def windows(words: Column, block: Column, window: int = WINDOW) -> Column:
@@ -80,7 +81,7 @@ def measures(docs: DataFrame) -> DataFrame:
 
 
 def site_records(judged: DataFrame) -> DataFrame:
-    """``source, n_docs, failure_rate``: the shrunk share of documents that break a rule.
+    """``source, n_docs, failure_rate, overall_rate``: the shrunk share of documents that break a rule.
 
     The beta prior has the mean and, by the method of moments, the spread of the sites' own
     rates. When the sites differ no more than chance explains, all get the overall rate.
@@ -96,7 +97,7 @@ def site_records(judged: DataFrame) -> DataFrame:
     if between > 0:
         strength = max(chance / between - 1, 0.0)
         shrunk = (F.col("failed") + strength * mean) / (F.col("n_docs") + strength)
-    return sites.select("source", "n_docs", shrunk.alias("failure_rate"))
+    return sites.select("source", "n_docs", shrunk.alias("failure_rate"), F.lit(mean).alias("overall_rate"))
 
 
 def verdicts(docs: DataFrame, rules: dict[str, str] = RULES, good_site: float = GOOD_SITE) -> DataFrame:
@@ -108,10 +109,10 @@ def verdicts(docs: DataFrame, rules: dict[str, str] = RULES, good_site: float =
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     broken = sum((F.expr(rule).cast("int") for rule in rules.values()), failed.cast("int"))
     judged = stored(measures(docs).withColumn("base_failed", failed).withColumn("n_broken", broken), "document-measures")
-    sites = site_records(judged).select(F.col("source").alias("site"), "failure_rate")
-    allowed = F.when(F.col("failure_rate") <= good_site, 1).otherwise(0)
+    sites = site_records(judged).select(F.col("source").alias("site"), "failure_rate", "overall_rate")
+    allowed = F.when(F.col("failure_rate") <= good_site * F.col("overall_rate"), 1).otherwise(0)
     return (judged.join(sized_broadcast(sites), judged["source"].eqNullSafe(sites["site"]))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("n_broken") <= allowed)).drop("site"))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("n_broken") <= allowed)).drop("site", "overall_rate"))
 
 
 def accepted(docs: DataFrame) -> DataFrame:

@@ -82,6 +82,13 @@ def test_site_records_shrink_small_sites(spark):
     assert 0.1 < rates["good"] < 0.11 and 0.59 < rates["bad"] < 0.6 and 0.35 < rates["small"] < 0.9
 
 
+def test_good_sites_may_break_one_rule(spark):
+    words = " ".join(f"word{k}" for k in range(60))
+    rows = [(k, site, words + " ########" * (k % 10 < bad)) for site, bad in (("good", 1), ("bad", 6)) for k in range(300)]
+    found = quality_rules.verdicts(spark.createDataFrame(rows, "doc_id bigint, source string, text string")).collect()
+    assert {(r.source, r.n_broken, r.kept) for r in found} == {("good", 0, True), ("good", 1, True), ("bad", 0, True), ("bad", 1, False)}
+
+
 def test_line_dedup(docs, empty):
     texts = {(site, t) for _, t, site, _ in ROWS if t is not None}
     pages = Counter(site for site, _ in texts)
