@@ -2,7 +2,8 @@
 
 Each source gets a target number of words and with it a repetition rate, target over size. A
 document is emitted floor(rate) times, plus once more with a probability equal to the fraction.
-That draw is a hash of the seed and the document's id, so a rerun makes the same mix.
+That draw is a hash of the seed and the document's id, or its text where it has no id, so a rerun
+makes the same mix.
 """
 
 from __future__ import annotations
@@ -57,22 +58,24 @@ def source_targets(sizes: DataFrame, share: float = SHARE, max_rate: float = MAX
             .select("source", "source_size", "weight", "target", "rate"))
 
 
-def copies(rate: Column, key: Column, seed: int = SEED) -> Column:
+def copies(rate: Column, *keys: Column, seed: int = SEED) -> Column:
     """How often the mix takes a document: floor(rate), and once more with the fraction's odds."""
-    return (F.floor(rate) + F.when(uniform(seed, key) < rate - F.floor(rate), 1).otherwise(0)).cast("int")
+    return (F.floor(rate) + F.when(uniform(seed, *keys) < rate - F.floor(rate), 1).otherwise(0)).cast("int")
 
 
 def with_copies(docs: DataFrame, targets: DataFrame, seed: int = SEED) -> DataFrame:
     """``docs`` with the number of ``copies`` to take of each row, and its source's size and target.
 
-    ``docs`` needs ``doc_id`` and ``source``; other columns stay, but those named like a result
-    are replaced. Rows that share an id are drawn alike.
+    ``docs`` needs ``doc_id``, ``source`` and ``text_hash``; other columns stay, but those named like
+    a result are replaced. Rows that share an id are drawn alike, as are equal texts without an id.
     """
     docs = docs.drop("copies", "source_size", "target")
     rates = targets.select(F.col("source").alias("__source"), "source_size", "target", "rate")
     joined = docs.withColumnRenamed("rate", "__rate") if "rate" in docs.columns else docs
     joined = joined.join(sized_broadcast(rates), joined["source"].eqNullSafe(rates["__source"]), "left")
-    joined = joined.withColumn("copies", copies(F.col("rate"), F.col("doc_id"), seed)).drop("__source", "rate")
+    # a NULL key leaves the hash as it is
+    keys = F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col("text_hash"))
+    joined = joined.withColumn("copies", copies(F.col("rate"), *keys, seed=seed)).drop("__source", "rate")
     return joined.withColumnRenamed("__rate", "rate")
 
 
@@ -84,14 +87,14 @@ def mixed(docs: DataFrame, share: float = SHARE, max_rate: float = MAX_RATE,
     """
     sizes = source_sizes(docs.select("source", word_count(F.col("text")).alias("size")))
     targets = stored(source_targets(cycled_weights(sizes, cycle), share, max_rate), "source-targets")
-    taken = with_copies(docs.select("doc_id", "source", F.struct(*docs.columns).alias("row")), targets, seed)
+    taken = with_copies(docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), F.struct(*docs.columns).alias("row")), targets, seed)
     return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def mixing_report(spark: SparkSession, tables: str) -> DataFrame:
     """For each document, its size in words and the words that the mix takes of it."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
+    sized = stored(docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), word_count(F.col("text")).alias("size")), "document-sizes")
     targets = stored(source_targets(cycled_weights(source_sizes(sized))), "source-targets")
     taken = F.col("size") * F.col("copies")
     return with_copies(sized, targets).select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))

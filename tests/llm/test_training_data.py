@@ -249,6 +249,11 @@ def test_mix_meets_targets(spark, docs, empty):
     assert mixing.mixed(empty).count() == 0
 
 
+def test_mix_draws_texts_without_id_one_by_one(spark):
+    docs = spark.createDataFrame([(None, "s", f"text {k}") for k in range(400)], "doc_id bigint, source string, text string")
+    assert 540 < mixing.mixed(docs, share=1.5).count() < 660
+
+
 def test_neighbours_are_found(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(600, 8)).astype(np.float32)
