@@ -5,6 +5,8 @@ A word is a maximal run of characters other than space and the control character
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 
 
+def fold_case(text: Column) -> Column:
+    """The text with A-Z in lower case and all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def word_list(text: Column) -> Column:
     """The words of a text in order; NULL and empty texts have none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
