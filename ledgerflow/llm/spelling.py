@@ -13,7 +13,6 @@ share is cut again, and its parts meet in pairs.
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
