@@ -4,7 +4,7 @@ Payloads are parsed once with ``from_json`` into a struct whose fields are VARIA
 VARIANT keeps the JSON type of each value, so a field can be read strictly: an integer field
 accepts only a JSON integer (not ``"200"`` and not ``-50.5``), a string field only a JSON string,
 and a struct field only a JSON object. Unknown fields are skipped by the parser and never built.
-A corrupt-record column marks values that are not a JSON object (cut off, arrays, scalars).
+Values that are not a JSON object (cut off, arrays, scalars) give NULL.
 """
 
 from __future__ import annotations
@@ -14,40 +14,26 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
+END = "end of text"
 STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A text that is one pair of braces with at most one more level inside, and strings without escapes.
-# Nothing can follow its object, so such texts, nearly all of a log, need no second look.
-_PLAIN = r'[^{}"]++|"[^"\\]*+"'
-ONE_PAIR_OF_BRACES = rf'^\s*+\{{(?:{_PLAIN}|\{{(?:{_PLAIN})*+\}})*+\}}\s*+$'
 
-
-def is_one_object(value: Column) -> Column:
-    """True when the whole text is one JSON object; false or NULL for any other text.
+def parse_object(value: Column, fields: Iterable[str]) -> Column:
+    """Parse a JSON text into ``struct<field variant, ...>``; NULL for any text that is not one object.
 
     A parser stops at the end of the first value and never sees what follows. So the text is put
     into an array before a closing element: anything after the object breaks the array or adds to it.
     """
-    end = "end of text"
-    parts = F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{end}":0}}]')), f"array<struct<`{end}`: int>>", STRICT)
-    return parts == F.array(*[F.struct(F.lit(x).cast("int").alias(end)) for x in (None, 0)])
-
-
-def parse_object(value: Column, fields: Iterable[str]) -> Column:
-    """Parse a JSON text into ``struct<field variant, ..., _corrupt_record string>``.
-
-    NULL input gives NULL; any text that is not one JSON object, text after an object included,
-    gives a struct whose ``_corrupt_record`` is set.
-    """
-    ddl = ", ".join(f"`{name}` variant" for name in fields) + f", `{CORRUPT}` string"
-    text = F.when(value.isNull() | value.rlike(ONE_PAIR_OF_BRACES) | is_one_object(value), value).otherwise("[]")
-    return F.from_json(text, ddl, STRICT | {"columnNameOfCorruptRecord": CORRUPT})
+    element = ", ".join(f"`{name}`: variant" for name in fields) + f", `{END}`: int"
+    parts = F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{END}":0}}]')), f"array<struct<{element}>>", STRICT)
+    # the filter's variable stands for the parsed array, so the text is parsed once for all checks
+    whole = F.filter(F.array(parts), lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1))[END] == 0))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def is_object_parse(parsed: Column) -> Column:
     """True when the parsed text was a JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return parsed.isNotNull()
 
 
 def json_type(v: Column) -> Column:

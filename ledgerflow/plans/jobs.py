@@ -11,6 +11,7 @@ from the written data.
 from __future__ import annotations
 
 import hashlib
+import json
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -340,20 +341,42 @@ def merge_into_balances(spark: SparkSession, table_dir: str, legs: DataFrame, ba
     return commit_version(spark, table_dir, merged, batches)
 
 
+def merge_new_legs(spark: SparkSession, tables_dir: str, table_dir: str, until: Column | None = None) -> DataFrame:
+    """Merge the legs beyond the last merged offset of each log partition into the balance table.
+
+    A log partition grows at its end, so an offset says for each how far it has been merged, and
+    the bounds reach the scan: neither merged records nor late copies of them are read again. Each
+    merge is named after the offsets it reaches. With ``until``, only records stored earlier count.
+    """
+    head = latest_version(spark, table_dir)
+    merged = json.loads(head.batches[-1]) if head else {}
+    log = read_log(spark, tables_dir, inputs.ATM_EVENTS)
+    beyond = ~F.col("partition").isin(*map(int, merged)) if merged else F.lit(True)
+    for partition, offset in merged.items():
+        beyond |= (F.col("partition") == int(partition)) & (F.col("offset") > offset)
+    beyond = beyond if until is None else beyond & (F.col("record_time") < until)
+    ends = {str(r[0]): r[1] for r in log.where(beyond).groupBy("partition").agg(F.max("offset")).collect()}
+    if head and not ends:
+        return read_version(spark, table_dir)
+    # records that land after the ends were read are left to the next merge
+    found = F.lit(False)
+    for partition, offset in ends.items():
+        found |= (F.col("partition") == int(partition)) & (F.col("offset") <= offset)
+    legs = ledger.atm_ledger(decode.decode_atm_events(log.where(beyond & found)))
+    legs = distinct_records(legs.select(*ledger.LEG_ID, "account", "amount"), ledger.LEG_ID)
+    return merge_into_balances(spark, table_dir, legs, json.dumps(merged | ends, sort_keys=True))
+
+
 def merge_daily_balances(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          cutoff: str = "2026-03-20T00:00:00Z") -> DataFrame:
-    """Build the balance table from legs recorded before ``cutoff``, then merge the later legs
-    into it (twice: the second merge is recognised and changes nothing)."""
-    out = _out(spark, out_dir, "merge_daily_balances", tables_dir, inputs.ATM_EVENTS)
-    table = out.table("balances")
-    raw = inputs.raw_legs(spark, tables_dir).select(
-        "partition", "offset", "leg", "record_time", "account", "amount")
-    at = utc_instant(cutoff)
-    before = distinct_records(raw.filter(F.col("record_time") < at), ledger.LEG_ID)
-    after = distinct_records(raw.filter(F.col("record_time") >= at), ledger.LEG_ID)
-    merge_into_balances(spark, table, before, f"before {cutoff}")
-    merge_into_balances(spark, table, after, f"from {cutoff}")
-    return merge_into_balances(spark, table, after, f"from {cutoff}").select("account", "saldo")
+    """Bring a stored balance table up to date: first to ``cutoff``, then to the end of the log.
+
+    Each call with the same ``out_dir`` reads only what the log gained since the last one, whatever
+    the cutoffs were.
+    """
+    table = f"{(out_dir or new_run_dir(spark, 'merge_daily_balances')).rstrip('/')}/balances"
+    merge_new_legs(spark, tables_dir, table, utc_instant(cutoff))
+    return merge_new_legs(spark, tables_dir, table).select("account", "saldo")
 
 
 def upsert_into_master(spark: SparkSession, table_dir: str, changes: DataFrame, batch_id: str) -> DataFrame:

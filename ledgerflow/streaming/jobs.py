@@ -96,7 +96,10 @@ def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_changes_limit(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                         limit: int = 10, max_files_per_trigger: int | None = None,
                         trigger: dict | None = None) -> StreamingQuery:
-    """A push subscription on the ledger that ends after ``limit`` delivered rows."""
+    """A push subscription on the ledger that delivers at most ``limit`` rows.
+
+    By default it ends with what has landed. With a continuous trigger it waits for more records
+    until ``stop_when_delivered`` ends it."""
     legs = ledger_stream(spark, source_dir, max_files_per_trigger).select(*ledger.LEDGER_COLUMNS)
     writer = legs.limit(limit).writeStream.format("parquet").option("path", out_dir).outputMode("append")
     return _start(writer, checkpoint_dir, trigger)

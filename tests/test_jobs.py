@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import tables
 from ledgerflow.operators.decode import decode_atm_state
 from ledgerflow.plans import batch, inputs, jobs
-from ledgerflow.plans.outputs import committed_paths, read_committed
+from ledgerflow.plans.outputs import committed_paths, latest_version, read_committed
 from ledgerflow.sources.logs import read_log
 from tests.logs import event, log_df
 
@@ -76,6 +76,24 @@ def test_merge_is_idempotent(spark, sf001, scratch_dir):
     assert _same(got, batch.account_balances(spark, sf001))
 
 
+def test_merge_reads_only_what_the_log_gained(spark, sf001, scratch_dir):
+    out, tables_dir = os.path.join(scratch_dir, "merge"), os.path.join(scratch_dir, "tables")
+    log = read_log(spark, sf001, "atm_event_log")
+    early = F.col("record_time") < F.lit("2026-03-12")
+    path = f"{tables_dir}/atm_event_log.parquet"
+    log.where(early).write.parquet(path)
+    for cutoff in ("2026-03-05T00:00:00Z", "2026-03-09T00:00:00Z"):
+        assert _same(jobs.merge_daily_balances(spark, tables_dir, out, cutoff), batch.account_balances(spark, tables_dir))
+    before = latest_version(spark, f"{out}/balances")
+    # the log grows, and a copy of a merged record lands late
+    log.where(~early).unionByName(log.where(early).limit(1)).write.mode("append").parquet(path)
+    assert _same(jobs.merge_daily_balances(spark, tables_dir, out), batch.account_balances(spark, sf001))
+    after = latest_version(spark, f"{out}/balances")
+    assert before.version == 1 and after.version == 3 and after.batches[:2] == before.batches
+    jobs.merge_daily_balances(spark, tables_dir, out, "2026-03-02T00:00:00Z")
+    assert latest_version(spark, f"{out}/balances") == after
+
+
 def test_upsert_is_idempotent(spark, sf001, scratch_dir):
     got = jobs.upsert_atm_master(spark, sf001, os.path.join(scratch_dir, "upsert"))
     assert _same(got, batch.atm_master_current(spark, sf001))
