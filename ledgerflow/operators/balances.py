@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import utc_day
+from ledgerflow.operators.joins import sized_broadcast
 from ledgerflow.operators.ledger import LEG_ID, LEG_ORDER
 from ledgerflow.operators.running import DEFAULT_BUCKET_SECONDS, running_sum, time_bucket
+from ledgerflow.sources.logs import LOG_ORDER
 
 
 def with_account(legs: DataFrame) -> DataFrame:
@@ -35,12 +37,14 @@ def snapshot_limit(balances: DataFrame, n: int = 10) -> DataFrame:
     return balances.orderBy("account").limit(n)
 
 
-def balance_changelog(legs: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def balance_changelog(legs: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                      heavy: DataFrame | None = None) -> DataFrame:
     """The balance of the leg's account after each leg, in record time, partition, offset, leg
-    order. The last value of each account equals its ``account_balances`` saldo."""
+    order. The last value of each account equals its ``account_balances`` saldo. ``heavy`` lists
+    the accounts whose legs are too many for one task; without it all are split."""
     rows = with_account(legs).select(*LEG_ID, "record_time", "account", "amount")
     out = running_sum(rows, ["account"], LEG_ORDER, "amount", "saldo",
-                      time_bucket(F.col("record_time"), bucket_seconds))
+                      time_bucket(F.col("record_time"), bucket_seconds), heavy=heavy)
     return out.select(*LEG_ID, "account", "saldo")
 
 
@@ -93,6 +97,25 @@ def full_ledger_balances(legs: DataFrame, ledger_rows: DataFrame) -> DataFrame:
         F.sum("amount").alias("saldo"))
 
 
+def closed_account_activity(legs: DataFrame, state: DataFrame) -> DataFrame:
+    """Closed accounts that still had legs: when they were closed, how many legs fell on the closed
+    account, their total and the last one.
+
+    ``state`` is the decoded account state log. A leg falls on a closed account when the latest
+    state at its record time is a removal. Only the spans in which accounts were closed are joined,
+    so open accounts, whatever their number of legs, match nothing. The spans are broadcast if they
+    are few; else adaptive execution splits an account with very many legs.
+    """
+    usable = state.filter(F.col("is_null") | (F.col("is_object") & F.col("saldo").isNotNull()))
+    following = F.lead("record_time").over(Window.partitionBy("key").orderBy(*LOG_ORDER))
+    closed = (usable.withColumn("until", following).filter("is_null and (until is null or until > record_time)")
+              .select(F.col("key").alias("account"), F.col("record_time").alias("closed_at"), "until"))
+    found = (with_account(legs).select("account", "amount", "record_time").join(sized_broadcast(closed), "account")
+             .filter("record_time >= closed_at and (until is null or record_time < until)"))
+    return found.groupBy("account").agg(F.min("closed_at").alias("closed_at"), F.count(F.lit(1)).alias("legs"),
+                                        F.sum("amount").alias("total"), F.max("record_time").alias("last_leg"))
+
+
 def account_dormancy(legs: DataFrame, as_of: Column, days: int = 7) -> DataFrame:
     """Accounts whose last leg recorded at or before ``as_of`` is more than ``days`` days older
     than ``as_of``: the last leg's record time, the balance at ``as_of`` and the idle time in

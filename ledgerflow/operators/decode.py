@@ -53,6 +53,11 @@ def parse_atm_events(log: DataFrame) -> DataFrame:
     ])
 
 
+def stage_atm_events(log: DataFrame) -> DataFrame:
+    """As ``parse_atm_events``, with the raw text only where it doesn't decode."""
+    return parse_atm_events(log).withColumn("value", F.when(F.col("status").isNotNull(), F.col("value")))
+
+
 def decode_atm_events(log: DataFrame) -> DataFrame:
     """Typed ATM events: ``account, timestamp, withdrawn, deposit`` plus the envelope.
 

@@ -107,7 +107,8 @@ def atm_hourly_load(legs: DataFrame) -> DataFrame:
 
 
 def impossible_travel(legs: DataFrame, master: DataFrame, min_km: float = 50.0,
-                      max_kmh: float = 900.0, bucket_ms: int = 3_600_000) -> DataFrame:
+                      max_kmh: float = 900.0, bucket_ms: int = 3_600_000,
+                      heavy: DataFrame | None = None) -> DataFrame:
     """Consecutive legs of one account at different ATMs that are more than ``min_km`` apart and
     would need more than ``max_kmh`` (or happen at the same instant).
 
@@ -124,7 +125,7 @@ def impossible_travel(legs: DataFrame, master: DataFrame, min_km: float = 50.0,
     bucket = (F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(bucket_ms))) / F.lit(bucket_ms)
     paired = with_previous(located, ["account"], ["timestamp", "partition", "offset", "leg"],
                            ["partition", "offset", "leg", "timestamp", "atm", "lat", "lon"],
-                           bucket.cast("long"))
+                           bucket.cast("long"), heavy=heavy)
     km = haversine_km(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon"))
     seconds = (F.col("timestamp") - F.col("prev_timestamp")) / F.lit(1000.0)
     pairs = (paired.filter(F.col("prev_atm").isNotNull() & (F.col("prev_atm") != F.col("atm")))

@@ -26,18 +26,19 @@ def typed_change(withdrawn: Column | None = None, deposit: Column | None = None)
 
 
 def typed_running_balance(valid_events: DataFrame, start: DataFrame | None = None,
-                          bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                          bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                          heavy: DataFrame | None = None) -> DataFrame:
     """One row per accepted event with a non-NULL key: the key's balance after the event.
 
     ``start`` (``key, start``) gives opening balances; keys without one start at 0. The running
-    sum is computed per time bucket and carried across buckets, so a hot key is not sorted in a
-    single task. Output keeps ``record_time`` for reports that need the event order.
+    sum of the ``heavy`` keys (all, without a list) is computed per time bucket and carried across
+    buckets, so a hot key is not sorted in a single task. Output keeps ``record_time`` for reports that need the event order.
     """
     rows = (valid_events.filter(F.col("key").isNotNull())
             .select("partition", "offset", "record_time", "key", "id",
                     typed_change().alias("change")))
     out = running_sum(rows, ["key"], LOG_ORDER, "change", "saldo",
-                      time_bucket(F.col("record_time"), bucket_seconds), start=start)
+                      time_bucket(F.col("record_time"), bucket_seconds), start=start, heavy=heavy)
     return out.select("partition", "offset", "record_time", "key", "id", "saldo")
 
 

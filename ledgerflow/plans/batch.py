@@ -131,7 +131,14 @@ def balance_changelog(spark: SparkSession, tables_dir: str,
     """Each account's balance after every leg, in record order (running sums per time bucket
     of ``bucket_seconds``, so one account never sorts in a single task)."""
     return balances.balance_changelog(
-        inputs.legs(spark, tables_dir, ["record_time", "account", "amount"]), bucket_seconds)
+        inputs.legs(spark, tables_dir, ["record_time", "account", "amount"]), bucket_seconds,
+        inputs.heavy_keys(spark, tables_dir, inputs.ATM_EVENTS, "account"))
+
+
+def closed_account_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts with ledger legs after they were closed, with their number and total."""
+    return balances.closed_account_activity(inputs.legs(spark, tables_dir, ["record_time", "account", "amount"]),
+                                            inputs.account_state(spark, tables_dir))
 
 
 def account_dormancy(spark: SparkSession, tables_dir: str, as_of: str = "2026-03-30T00:00:00Z",
@@ -304,7 +311,8 @@ def impossible_travel(spark: SparkSession, tables_dir: str, min_km: float = 50.0
     """Consecutive legs of an account at ATMs too far apart for the time between them."""
     return enrich.impossible_travel(
         inputs.legs(spark, tables_dir, ["account", "timestamp", "atm"]),
-        atm_master_current(spark, tables_dir), min_km, max_kmh, bucket_seconds * 1000)
+        atm_master_current(spark, tables_dir), min_km, max_kmh, bucket_seconds * 1000,
+        inputs.heavy_keys(spark, tables_dir, inputs.ATM_EVENTS, "account"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -323,8 +331,9 @@ def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
 def typed_running_balance(spark: SparkSession, tables_dir: str,
                           bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Running balance per record key from accepted typed events, starting at 0."""
-    return typed.typed_running_balance(_accepted(spark, tables_dir),
-                                       bucket_seconds=bucket_seconds).select(*typed.RUNNING_COLUMNS)
+    heavy = inputs.heavy_keys(spark, tables_dir, inputs.TYPED_EVENTS)
+    return typed.typed_running_balance(_accepted(spark, tables_dir), bucket_seconds=bucket_seconds,
+                                       heavy=heavy).select(*typed.RUNNING_COLUMNS)
 
 
 def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,8 +343,8 @@ def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _from_state(spark: SparkSession, tables_dir: str,
                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     start = typed.opening_balances(_stored(spark, tables_dir))
-    return typed.typed_running_balance(_accepted(spark, tables_dir), start=start,
-                                       bucket_seconds=bucket_seconds)
+    return typed.typed_running_balance(_accepted(spark, tables_dir), start=start, bucket_seconds=bucket_seconds,
+                                       heavy=inputs.heavy_keys(spark, tables_dir, inputs.TYPED_EVENTS))
 
 
 def typed_balances_from_state(spark: SparkSession, tables_dir: str,

@@ -7,6 +7,7 @@ and after any filter, so the de-duplicating shuffle carries small typed rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators.decode import (
     decode_account_state,
@@ -24,6 +25,20 @@ LEDGER_LOG = "ledger_log"
 ACCOUNT_STATE = "account_state_log"
 ATM_STATE = "atm_state_log"
 
+# Rows of one key that a single task can sort with ease.
+HEAVY_ROWS = 1_000_000
+
+
+def heavy_keys(spark: SparkSession, tables_dir: str, log: str, name: str = "key",
+               min_rows: int = HEAVY_ROWS) -> DataFrame:
+    """Record keys with more than ``min_rows`` rows in the log, as a column ``name``.
+
+    Reads the key column alone. An account is normally the key of its events, so this also tells
+    which accounts to split; results don't depend on it.
+    """
+    counts = read_log(spark, tables_dir, log, spread=False).filter(F.col("key").isNotNull()).groupBy("key").count()
+    return counts.filter(F.col("count") > min_rows).select(F.col("key").alias(name))
+
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded ATM events, one row per record."""

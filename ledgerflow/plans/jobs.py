@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import balances, decode, ledger, tables, typed
-from ledgerflow.operators.decode import ATM_EVENT_COLUMNS, decode_account_state, parse_atm_events
+from ledgerflow.operators.decode import ATM_EVENT_COLUMNS, decode_account_state
 from ledgerflow.plans import inputs
 from ledgerflow.plans.outputs import (
     commit_version,
@@ -106,9 +106,7 @@ def _stage_events(spark: SparkSession, tables_dir: str, out: Outputs) -> DataFra
     The raw text is kept only for records that do not decode, which go to the quarantine; all
     later stages read this table's columns instead of parsing JSON again.
     """
-    parsed = parse_atm_events(read_log(spark, tables_dir, inputs.ATM_EVENTS))
-    staged = parsed.withColumn("value", F.when(F.col("status").isNotNull(), F.col("value")))
-    return out.write(distinct_records(staged), "decoded")
+    return out.write(distinct_records(decode.stage_atm_events(read_log(spark, tables_dir, inputs.ATM_EVENTS))), "decoded")
 
 
 def _write_quarantine(spark: SparkSession, staged: DataFrame, out: Outputs) -> DataFrame:

@@ -593,3 +593,32 @@ SELECT account, last_leg, saldo,
 FROM a
 WHERE epoch_us(TIMESTAMPTZ '2026-03-30 00:00:00+00') - epoch_us(last_leg) > 7 * 86400000000
 """
+
+# Closed spans of accounts: from a removal up to the next state record.
+CLOSED_ACCOUNT_ACTIVITY = "WITH" + _LEGS + "," + _STORED + """,
+spans AS (
+  SELECT key, record_time AS closed_at, closed,
+    lead(record_time) OVER (PARTITION BY key ORDER BY record_time, partition, "offset") AS until
+  FROM sdec WHERE closed OR saldo IS NOT NULL
+)
+SELECT account, min(closed_at) AS closed_at, count(*) AS legs, CAST(sum(amount) AS BIGINT) AS total, max(record_time) AS last_leg
+FROM legs JOIN spans ON account = spans.key AND closed AND record_time >= closed_at AND (until IS NULL OR record_time < until)
+GROUP BY account
+"""
+
+EVENT_LOGS = "WITH" + _LEGS + """
+SELECT CASE WHEN leg = 0 THEN 'withdrawals' ELSE 'deposits' END AS log, partition, "offset", key, NULL AS old_key, account, "timestamp",
+  CASE WHEN leg = 0 THEN {'amount': abs(amount), 'atm': atm} END AS withdrawn,
+  CASE WHEN leg = 1 THEN {'amount': abs(amount), 'atm': atm} END AS deposit
+FROM legs
+UNION ALL
+SELECT 'by_atm', partition, "offset", CASE WHEN w_set THEN w_atm WHEN d_set THEN d_atm END, key, account, ts,
+  CASE WHEN w_set THEN {'amount': w_amount, 'atm': w_atm} END, CASE WHEN d_set THEN {'amount': d_amount, 'atm': d_atm} END
+FROM ev
+"""
+
+ATM_MASTER_CHANGES = "WITH" + _MASTER + """
+SELECT d.partition, d."offset", d.record_time, d.key AS id, d.is_null AS removed, d.zip, d.city, d.latitude, d.longitude
+FROM mdec d JOIN mjs j ON d.partition = j.partition AND d."offset" = j."offset"
+WHERE d.is_null OR coalesce(json_type(j.v) = 'OBJECT', false)
+"""

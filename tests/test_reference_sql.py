@@ -58,6 +58,7 @@ CASES = {
     "rekey_by_atm_typed": (batch.rekey_by_atm_typed, R.REKEY_BY_ATM_TYPED),
     "producer_retries": (batch.producer_retries, R.PRODUCER_RETRIES),
     "atm_hourly_load": (batch.atm_hourly_load, R.ATM_HOURLY_LOAD),
+    "closed_account_activity": (batch.closed_account_activity, R.CLOSED_ACCOUNT_ACTIVITY),
     "account_dormancy": (batch.account_dormancy, R.ACCOUNT_DORMANCY),
 }
 

@@ -36,9 +36,10 @@ def test_running_sum_matches_brute_force(spark):
     data = _rows(1)
     df = spark.createDataFrame(data, "k string, t long, i long, v long")
     start = spark.createDataFrame([("hot", 1000), ("k3", -5)], "k string, start long")
-    for bucket_size, st in ((1000, None), (7, start), (10**9, start)):
+    hot, none = (spark.createDataFrame([(k,)], "k string") for k in ("hot", "unknown"))
+    for bucket_size, st, heavy in ((1000, None, None), (7, start, None), (10**9, start, None), (7, None, hot), (7, start, hot), (7, start, none)):
         bucket = (F.col("t") / bucket_size).cast("long")
-        got = running_sum(df, ["k"], ["t", "i"], "v", "s", bucket, start=st)
+        got = running_sum(df, ["k"], ["t", "i"], "v", "s", bucket, start=st, heavy=heavy)
         want = _brute_sum(data, {"hot": 1000, "k3": -5} if st is not None else None)
         assert {r.i: r.s for r in got.collect()} == want
 
@@ -46,13 +47,22 @@ def test_running_sum_matches_brute_force(spark):
 def test_previous_row_matches_brute_force(spark):
     data = _rows(2)
     df = spark.createDataFrame(data, "k string, t long, i long, v long")
-    got = with_previous(df, ["k"], ["t", "i"], ["i", "v"], (F.col("t") / 997).cast("long"))
+    hot = spark.createDataFrame([("hot",), ("hot",), ("k7",)], "k string")
+    got, split = (with_previous(df, ["k"], ["t", "i"], ["i", "v"], (F.col("t") / 997).cast("long"), heavy=h) for h in (None, hot))
     prev = {}
     want = {}
     for key, t, i, v in sorted((r for r in data if r[0] is not None), key=lambda r: (r[0], r[1], r[2])):
         want[i] = prev.get(key)
         prev[key] = i
-    assert {r.i: r.prev_i for r in got.collect()} == want
+    assert {r.i: r.prev_i for r in got.collect()} == {r.i: r.prev_i for r in split.collect()} == want
+
+
+def test_heavy_keys(spark, sf01):
+    from ledgerflow.plans import inputs
+
+    found = {r.account for r in inputs.heavy_keys(spark, sf01, inputs.ATM_EVENTS, "account", 1000).collect()}
+    assert "4406120037" in found and len(found) < 20
+    assert inputs.heavy_keys(spark, sf01, inputs.ATM_EVENTS).count() == 0
 
 
 def test_bucket_width_does_not_change_results(spark, sf001):
