@@ -33,22 +33,17 @@ RULES = {
 GOOD_SITE = 0.5
 
 
-def windows(words: Column, block: Column, window: int = WINDOW) -> Column:
-    """For each window of ``window`` words, a number made of its hash and its position.
-
-    ``block`` is a power of two above the number of words. The position takes the low bits below
-    it and the hash the rest, so one sort of plain numbers makes equal windows neighbours.
-    """
-    number = F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, window)])
-                         .bitwiseAND(-block).bitwiseOR(i.cast("long")))
-    return F.slice(number, 1, F.greatest(F.size(words) - window + 1, F.lit(0)))
+def windows(words: Column, window: int = WINDOW) -> Column:
+    """The hash and the position of each window of ``window`` words; sorted, equal windows are neighbours."""
+    found = F.transform(words, lambda w, i: F.struct(F.xxhash64(w, *[F.get(words, i + k) for k in range(1, window)]).alias("hash"), i.alias("at")))
+    return F.slice(found, 1, F.greatest(F.size(words) - window + 1, F.lit(0)))
 
 
-def repeated_starts(numbers: Column, block: Column) -> Column:
-    """Positions of the windows that occur more than once, from their sorted numbers."""
-    later = F.slice(numbers, 2, F.size(numbers))
-    pairs = F.zip_with(numbers, later, lambda a, b: F.when(a.bitwiseXOR(b).bitwiseAND(-block) == 0, F.array(a, b)))
-    return F.array_distinct(F.transform(F.flatten(F.array_compact(pairs)), lambda x: x.bitwiseAND(block - 1)))
+def repeated_starts(found: Column) -> Column:
+    """Positions of the windows that occur more than once, from the sorted windows."""
+    later = F.slice(found, 2, F.size(found))
+    pairs = F.zip_with(found, later, lambda a, b: F.when(a["hash"] == b["hash"], F.array(a["at"], b["at"])))
+    return F.array_distinct(F.flatten(F.array_compact(pairs)))
 
 
 def covered(starts: Column, window: int = WINDOW) -> Column:
@@ -74,9 +69,8 @@ def measures(docs: DataFrame) -> DataFrame:
                     (F.length("text") - F.length(F.regexp_replace("text", f"[{SYMBOLS}]", ""))).cast("long").alias("n_symbols"),
                     F.size("lines").cast("long").alias("n_lines"),
                     (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"))
-            .withColumn("block", F.pow(F.lit(2.0), F.ceil(F.log2(F.col("n_words") + 1.0))).cast("long"))
-            .select(*figures, "block", F.sort_array(windows(F.col("words"), F.col("block"))).alias("numbers"))
-            .select(*figures, F.sort_array(repeated_starts(F.col("numbers"), F.col("block"))).alias("starts"))
+            .select(*figures, F.sort_array(windows(F.col("words"))).alias("windows"))
+            .select(*figures, F.sort_array(repeated_starts(F.col("windows"))).alias("starts"))
             .select(*figures, covered(F.col("starts")).alias("n_repeat_words")))
 
 
