@@ -1,7 +1,7 @@
 """Drop the lines that a site repeats on many of its pages, such as menus and footers.
 
 For each site, the different pages that hold a line are counted and divided by the site's pages.
-Lines above a ratio are boilerplate there; the same line may be content elsewhere. Copies and near
+Lines surely above a ratio are boilerplate there; the same line may be content elsewhere. Copies and near
 copies of a page don't make its text boilerplate. A site's list of such lines is at most its mean
 number of lines a page over the ratio, however many pages it has. Only those lists travel to the
 pages, whose text is never shuffled while there are few sites.
@@ -17,7 +17,7 @@ from ledgerflow.llm.store import stored
 from ledgerflow.operators.joins import sized_broadcast
 
 RATIO = 0.05  # share of a site's pages from which a line is boilerplate
-MIN_PAGES = 5  # pages that must hold the line at least, or half of the pages of a smaller site
+SURENESS = 3.0  # standard errors by which a line must exceed the ratio, so that chance repeats stay
 
 # What to do with markup, in this order, to get the lines that a reader sees.
 MARKUP = [
@@ -51,19 +51,26 @@ def page_sketches(pages: DataFrame) -> DataFrame:
             .dropDuplicates(["site", "page"]).drop("page"))
 
 
-def line_lists(lines: DataFrame, totals: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    """``of, common``: for each site the ``line`` hashes that enough of its pages hold.
+def surely(held: Column, pages: Column, errors: float) -> Column:
+    """The lower end of Wilson's interval for the share ``held / pages``.
 
-    That is more than ``ratio`` of them and at least ``min_pages``, so that chance repeats stay.
-    On sites of fewer than twice ``min_pages`` pages half of them are enough, but never one alone.
+    It is close to the share on large sites. On small ones a line must be on most pages to count.
+    """
+    share, z = held / pages, errors * errors
+    return (share + z / (2 * pages) - errors * F.sqrt((share * (1 - share) + z / (4 * pages)) / pages)) / (1 + z / pages)
+
+
+def line_lists(lines: DataFrame, totals: DataFrame, ratio: float, errors: float) -> DataFrame:
+    """``of, common``: for each site the ``line`` hashes on surely more than ``ratio`` of its pages.
+
+    A line on a single page is never repeated, whatever the size of the site.
     """
     counts = lines.groupBy("site", "line").agg(F.count("*").alias("held")).where("held > 1")
     held = counts.join(sized_broadcast(totals), F.col("site").eqNullSafe(F.col("of")))
-    enough = (F.col("held") > ratio * F.col("pages")) & (F.col("held") >= F.least(F.lit(min_pages), F.col("pages") / 2))
-    return held.where(enough).groupBy("of").agg(F.collect_list("line").alias("common"))
+    return held.where(surely(F.col("held"), F.col("pages"), errors) > ratio).groupBy("of").agg(F.collect_list("line").alias("common"))
 
 
-def boilerplate(pages: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+def boilerplate(pages: DataFrame, ratio: float = RATIO, errors: float = SURENESS) -> DataFrame:
     """``of, common``: hashes of the lines that site ``of`` repeats on enough of its pages.
 
     Copies of a page count once. Near copies share most of their text, which is no boilerplate
@@ -71,22 +78,22 @@ def boilerplate(pages: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAG
     """
     sketches = stored(page_sketches(pages), "page-lines")
     totals = stored(sketches.groupBy(F.col("site").alias("of")).agg(F.count("*").alias("pages")), "site-pages")
-    repeated = stored(line_lists(sketches.select("site", F.explode("lines.line").alias("line")), totals, ratio, min_pages), "repeated-lines")
+    repeated = stored(line_lists(sketches.select("site", F.explode("lines.line").alias("line")), totals, ratio, errors), "repeated-lines")
     met = sketches.join(sized_broadcast(repeated), F.col("site").eqNullSafe(F.col("of")))
     shared = F.filter("lines", lambda x: F.array_contains("common", x["line"]))
     length = lambda lines: F.aggregate(lines, F.lit(0).cast("bigint"), lambda n, x: n + x["size"])
     own = met.select("site", shared.alias("shared"), length(F.col("lines")).alias("size")).where(2 * length(F.col("shared")) <= F.col("size"))
-    return stored(line_lists(own.select("site", F.explode("shared.line").alias("line")), totals, ratio, min_pages), "boilerplate")
+    return stored(line_lists(own.select("site", F.explode("shared.line").alias("line")), totals, ratio, errors), "boilerplate")
 
 
-def without_boilerplate(pages: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+def without_boilerplate(pages: DataFrame, ratio: float = RATIO, errors: float = SURENESS) -> DataFrame:
     """``pages`` with the boilerplate lines taken out of ``text``, and ``n_removed``, their number.
 
     ``pages`` needs ``site`` and ``text``; other columns stay, but an earlier ``n_removed`` is
     replaced. Lines are compared whole, and lines without a word are never counted or removed.
     Pages without a site count as one site. A NULL text stays NULL.
     """
-    lists = boilerplate(pages.select("site", "text"), ratio, min_pages).select(F.col("of").alias("__site"), F.col("common").alias("__lines"))
+    lists = boilerplate(pages.select("site", "text"), ratio, errors).select(F.col("of").alias("__site"), F.col("common").alias("__lines"))
     joined = pages.drop("n_removed").join(sized_broadcast(lists), pages["site"].eqNullSafe(lists["__site"]), "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda x: ~F.array_contains("__lines", F.xxhash64(x)) | ~x.rlike(WORD))

@@ -20,10 +20,8 @@ from ledgerflow.llm.store import stored
 
 DEGREE = 24  # neighbours kept for each vector
 GROUP = 48  # vectors compared with each other at once; larger groups are split by hash
-ROUNDS = 7  # at most; building stops earlier when fewer than SETTLED of the links are new
-SETTLED = 0.02
+SETTLED = 0.02  # share of new links at which the graph is done
 WIDTH = 160  # nearest vectors that a search keeps and follows
-STEPS = 12
 
 PAIRS = "node bigint, to bigint, distance float"
 
@@ -77,14 +75,17 @@ def compared(groups: DataFrame, nodes: DataFrame, worst: DataFrame) -> DataFrame
     return rows.groupBy("group", "part").agg(F.collect_list("member").alias("members")).select("members").mapInArrow(compare_groups, PAIRS)
 
 
-def build_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS) -> DataFrame:
-    """``node, to, distance``: about ``degree`` near neighbours of each of the ``node, embedding``."""
+def build_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
+    """``node, to, distance``: about ``degree`` near neighbours of each of the ``node, embedding``.
+
+    Links are only replaced by shorter ones, so the rounds come to an end.
+    """
     total = nodes.count()
     chance = [nodes.select((F.pmod(F.xxhash64("node", F.lit(k)), F.lit(max(1, total // 32))) * 2 + k).alias("group"), "node", F.lit(True).alias("new")) for k in (0, 1)]
     none = nodes.sparkSession.createDataFrame([], "node bigint, worst float")
     pairs = compared(chance[0].union(chance[1]), nodes, none).dropDuplicates(["node", "to"])
     graph = stored(nearest(pairs, degree).withColumn("new", F.lit(True)), "graph")
-    for _ in range(rounds):
+    while True:
         worst = graph.groupBy("node").agg(F.when(F.count("*") >= degree, F.max("distance")).alias("worst"))
         groups = (graph.select(F.col("node").alias("group"), F.col("to").alias("node"), "new")
                   .union(graph.select(F.col("to").alias("group"), "node", "new"))
@@ -107,13 +108,16 @@ def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("query"), batch.column("to"), pa.array(np.sqrt(((a - b) ** 2).sum(1)))], ["query", "to", "distance"])
 
 
-def search(queries: DataFrame, graph: DataFrame, nodes: DataFrame, width: int = WIDTH, steps: int = STEPS) -> DataFrame:
-    """``query, to, distance``: up to ``width`` near nodes for each node in ``queries`` (``query``)."""
+def search(queries: DataFrame, graph: DataFrame, nodes: DataFrame, width: int = WIDTH) -> DataFrame:
+    """``query, to, distance``: up to ``width`` near nodes for each node in ``queries`` (``query``).
+
+    A search ends when every node it keeps has been followed.
+    """
     back = nearest(graph.select(F.col("to").alias("node"), F.col("node").alias("to"), "distance"), DEGREE)
     links = stored(graph.union(back).select("node", "to").distinct(), "graph-links")
     targets = stored(queries.join(nodes, F.col("query") == F.col("node")).select("query", F.col("embedding").alias("target")), "query-vectors")
     pool = stored(targets.select("query", F.col("query").alias("to"), F.lit(0.0).alias("distance"), F.lit(False).alias("followed")), "search")
-    for _ in range(steps):
+    while True:
         front = pool.where("not followed").select("query", F.col("to").alias("node"))
         met = front.join(links, "node").select("query", "to").distinct().join(pool.select("query", "to"), ["query", "to"], "left_anti")
         reached = (met.join(nodes, F.col("to") == F.col("node")).join(targets, "query").select("query", "to", "embedding", "target")

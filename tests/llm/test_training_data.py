@@ -76,6 +76,14 @@ def test_rule_measures(docs, empty):
     assert quality_rules.verdicts(empty).count() == 0
 
 
+def test_repeated_words_of_a_very_long_text(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(4_000_000)), lambda x: F.when(x % 1_000_000 < 3, "again").otherwise(x.cast("string")))
+    long = spark.range(1).select(F.lit(1).alias("doc_id"), F.lit("s").alias("source"), F.array_join(words, " ").alias("text"))
+    found = quality_rules.measures(long).first()
+    # the first and last stretches have two and one of the words, the three between have three
+    assert (found.n_words, found.n_repeat_words) == (4_000_000, 9)
+
+
 def test_site_records_shrink_small_sites(spark):
     rows = [("good", int(k % 10 == 0)) for k in range(300)] + [("bad", int(k % 10 < 6)) for k in range(300)] + [("small", 1)]
     rates = {r.source: r.failure_rate for r in quality_rules.site_records(spark.createDataFrame(rows, "source string, n_broken int")).collect()}
@@ -93,13 +101,18 @@ def test_line_dedup(docs, empty):
     texts = {(site, t) for _, t, site, _ in ROWS if t is not None}
     pages = Counter(site for site, _ in texts)
     lines = lambda t: {x for x in t.split("\n") if WORD.search(x)}
-    common = lambda held: {k for k, n in held.items() if n >= max(2, min(3, pages[k[0]] / 2)) and n > 0.1 * pages[k[0]]}
+
+    def surely(n, total, errors=2):
+        """The lowest share of pages from which ``n`` of ``total`` is no more than ``errors`` standard errors away."""
+        return next(p for p in np.linspace(0, 1, 100_001) if n / total - p <= errors * math.sqrt(p * (1 - p) / total))
+
+    common = lambda held: {k for k, n in held.items() if n > 1 and surely(n, pages[k[0]]) > 0.1}
     repeated = common(Counter((s, x) for s, t in texts for x in lines(t)))
     shared = {(s, t): {x for x in lines(t) if (s, x) in repeated} for s, t in texts}
     gone = common(Counter((s, x) for (s, t), found in shared.items() if 2 * sum(map(len, found)) <= sum(map(len, lines(t))) for x in found))
     keep = lambda site, x: (site, x) not in gone
     want = {k: t if t is None else "\n".join(x for x in t.split("\n") if keep(s, x)) for k, t, s, _ in ROWS}
-    found = line_dedup.without_boilerplate(docs.withColumn("site", F.col("source")), 0.1, 3)
+    found = line_dedup.without_boilerplate(docs.withColumn("site", F.col("source")), 0.1, 2)
     assert {r.doc_id: r.text for r in found.collect()} == want and want != {r[0]: r[1] for r in ROWS}
     assert line_dedup.without_source_lines(docs).columns == docs.columns
     assert line_dedup.without_source_lines(empty).count() == 0
