@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import utc_day
+from ledgerflow.functions.columns import MICROS_PER_DAY, utc_day
 from ledgerflow.operators.joins import sized_broadcast
 from ledgerflow.operators.ledger import LEG_ID, LEG_ORDER
 from ledgerflow.operators.running import DEFAULT_BUCKET_SECONDS, running_sum, time_bucket
@@ -128,3 +128,28 @@ def account_dormancy(legs: DataFrame, as_of: Column, days: int = 7) -> DataFrame
                  / F.lit(86_400_000_000)).cast("bigint")
     return (per_account.filter(idle_micros > F.lit(days * 86_400_000_000))
             .select("account", "last_leg", "saldo", idle_days.alias("idle_days")))
+
+
+def activity_blocks(legs: DataFrame, days: int) -> DataFrame:
+    """Per account and block of ``days`` days: its first and last leg, and the sum of amounts.
+
+    No pause of more than ``days`` days fits into a block, so these rows tell everything about such
+    pauses. Rows of the same block can be merged by minimum, maximum and sum in any order.
+    """
+    micros, size = F.unix_micros("record_time"), F.lit(days * MICROS_PER_DAY)
+    return with_account(legs).groupBy("account", ((micros - F.pmod(micros, size)) / size).cast("bigint").alias("block")).agg(
+        F.min("record_time").alias("first_leg"), F.max("record_time").alias("last_leg"), F.sum("amount").alias("amount"))
+
+
+def quiet_spells(blocks: DataFrame, clock: Column, days: int) -> DataFrame:
+    """Every pause of more than ``days`` days from one leg of an account to its next, or to ``clock``.
+
+    ``blocks`` holds one row per account and block (see ``activity_blocks``). ``saldo`` is the balance
+    during the pause, ``cleared_at`` the leg that ended it, and ``idle_days`` its length in whole days.
+    """
+    account = Window.partitionBy("account").orderBy("block")
+    spells = blocks.select("account", "last_leg", F.sum("amount").over(account).alias("saldo"),
+                           F.lead("first_leg").over(account).alias("cleared_at"))
+    idle = F.unix_micros(F.coalesce("cleared_at", clock)) - F.unix_micros("last_leg")
+    whole_days = ((idle - F.pmod(idle, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("bigint")
+    return spells.withColumn("idle_days", whole_days).filter(idle > F.lit(days * MICROS_PER_DAY))

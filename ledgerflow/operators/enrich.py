@@ -7,7 +7,7 @@ size check (``joins.sized_broadcast``). Distances are computed once per ATM befo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import REFERENCE_POINT, concat_skip_nulls, haversine_km, sign_label, utc_day
@@ -18,10 +18,10 @@ from ledgerflow.operators.running import with_previous
 ENRICHED_COLUMNS = [*LEG_ID, "account", "amount", "transaction", "atm", "city"]
 
 
-def _labelled(joined: DataFrame) -> DataFrame:
+def _labelled(joined: DataFrame, *more: str) -> DataFrame:
     city = concat_skip_nulls(F.col("zip"), F.lit(" "), F.col("city"))
     return joined.select(*LEG_ID, "account", "amount", sign_label(F.col("amount")).alias("transaction"),
-                         "atm", city.alias("city"))
+                         "atm", city.alias("city"), *more)
 
 
 def enrich_transactions(legs: DataFrame, master: DataFrame) -> DataFrame:
@@ -32,18 +32,28 @@ def enrich_transactions(legs: DataFrame, master: DataFrame) -> DataFrame:
     return _labelled(joined)
 
 
-def enrich_transactions_asof(legs: DataFrame, history: DataFrame) -> DataFrame:
+def _held_at_leg() -> Column:
+    """True where a master span with columns ``_id, valid_from, valid_to`` covers a leg's record time."""
+    return ((F.col("atm") == F.col("_id")) & (F.col("valid_from") <= F.col("record_time"))
+            & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("record_time"))))
+
+
+def legs_within(legs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Legs at an ATM during one of its ``spans`` (``id, valid_from, valid_to``)."""
+    dim = spans.select(F.col("id").alias("_id"), "valid_from", "valid_to")
+    return legs.join(sized_broadcast(dim), _held_at_leg(), "left_semi")
+
+
+def enrich_transactions_asof(legs: DataFrame, history: DataFrame, *more: str) -> DataFrame:
     """Every leg once, matched to the master version valid at its record time
-    (``valid_from <= record_time < valid_to``, an open ``valid_to`` never ending).
+    (``valid_from <= record_time < valid_to``, an open ``valid_to`` never ending). ``more`` names
+    columns of ``legs`` to keep besides.
 
     An equi-join on the ATM id with the interval as a join condition: each leg meets only the
     few versions of its own ATM, and versions of one id never overlap, so at most one matches.
     """
     dim = history.select(F.col("id").alias("_id"), "valid_from", "valid_to", "zip", "city")
-    cond = ((F.col("atm") == F.col("_id")) & (F.col("valid_from") <= F.col("record_time"))
-            & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("record_time"))))
-    joined = legs.join(sized_broadcast(dim), cond, "left")
-    return _labelled(joined)
+    return _labelled(legs.join(sized_broadcast(dim), _held_at_leg(), "left"), *more)
 
 
 def atm_distance_from_point(legs: DataFrame, master: DataFrame,

@@ -45,15 +45,18 @@ def atm_master_current(state: DataFrame, as_of: Column | None = None) -> DataFra
     return latest.filter(~F.col("is_null")).select(F.col("key").alias("id"), *MASTER_COLUMNS)
 
 
+def atm_master_spans(state: DataFrame) -> DataFrame:
+    """Usable records with the span in which each held: from its record time (``valid_from``) to
+    that of the key's next record, open for the last one. Removals have spans too."""
+    nxt = Window.partitionBy("key").orderBy(*LOG_ORDER)
+    return (_master_usable(state).withColumn("valid_to", F.lead("record_time").over(nxt))
+            .withColumnsRenamed({"key": "id", "record_time": "valid_from"}))
+
+
 def atm_master_history(state: DataFrame) -> DataFrame:
     """Validity interval of every ATM master version: from its record time to the record time
     of the key's next record (a removal included), open for the last one."""
-    usable = _master_usable(state)
-    nxt = Window.partitionBy("key").orderBy(*LOG_ORDER)
-    return (usable.withColumn("valid_to", F.lead("record_time").over(nxt))
-            .filter(~F.col("is_null"))
-            .select(F.col("key").alias("id"), F.col("record_time").alias("valid_from"),
-                    "valid_to", *MASTER_COLUMNS))
+    return atm_master_spans(state).filter(~F.col("is_null")).select("id", "valid_from", "valid_to", *MASTER_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------

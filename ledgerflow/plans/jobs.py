@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import hashlib
 import json
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import balances, decode, ledger, tables, typed
+from ledgerflow.operators import balances, decode, forecast, ledger, tables, typed
 from ledgerflow.operators.decode import ATM_EVENT_COLUMNS, decode_account_state
 from ledgerflow.plans import inputs
 from ledgerflow.plans.outputs import (
@@ -403,3 +404,11 @@ def upsert_atm_master(spark: SparkSession, tables_dir: str, out_dir: str | None
     upsert_into_master(spark, table, later, f"after {cutoff}")
     return upsert_into_master(spark, table, later, f"after {cutoff}").select(
         "id", *tables.MASTER_COLUMNS)
+
+
+def atm_cash_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None, start: str = "2026-03-23") -> DataFrame:
+    """Write each ATM's withdrawals per day; return the cash it should need on the seven UTC days
+    from ``start``, next to what was then withdrawn."""
+    out = _out(spark, out_dir, "atm_cash_forecast", tables_dir, inputs.ATM_EVENTS)
+    legs = inputs.legs(spark, tables_dir, ["record_time", "atm", "amount", "transaction"])
+    return forecast.cash_forecast(out.write(forecast.daily_withdrawals(legs), "daily_withdrawals"), date.fromisoformat(start))

@@ -622,3 +622,17 @@ SELECT d.partition, d."offset", d.record_time, d.key AS id, d.is_null AS removed
 FROM mdec d JOIN mjs j ON d.partition = j.partition AND d."offset" = j."offset"
 WHERE d.is_null OR coalesce(json_type(j.v) = 'OBJECT', false)
 """
+
+# A spell starts at a leg that no leg of the account follows for more than seven days.
+QUIET_SPELLS = "WITH" + _LEGS + """,
+times AS (
+  SELECT account, record_time AS last_leg, sum(amount) AS amount FROM legs WHERE account IS NOT NULL GROUP BY ALL
+),
+following AS (
+  SELECT account, last_leg, CAST(sum(amount) OVER w AS BIGINT) AS saldo, lead(last_leg) OVER w AS cleared_at,
+    epoch_us(coalesce(lead(last_leg) OVER w, (SELECT max(record_time) FROM atm_event_log))) - epoch_us(last_leg) AS idle
+  FROM times WINDOW w AS (PARTITION BY account ORDER BY last_leg)
+)
+SELECT account, last_leg, saldo, cleared_at, CAST(idle // 86400000000 AS BIGINT) AS idle_days
+FROM following WHERE idle > 7 * 86400000000
+"""

@@ -8,9 +8,9 @@ from collections import Counter
 
 import pytest
 
-from ledgerflow.operators import balances, decode, ledger, tables, typed
+from ledgerflow.operators import balances, decode, enrich, ledger, tables, typed
 from ledgerflow.streaming import commits, flows
-from tests.logs import event, log_df, typed_event
+from tests.logs import event, log_df, ts, typed_event
 from tests.test_streaming import BASE, HOUR, _all, _drop_last_commit, _land, _late_files
 
 
@@ -122,3 +122,79 @@ def test_state_of_dense_records_is_small(spark):
 
     found = rows.groupBy("partition", F.bitmap_bucket_number("offset")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("offsets"))
     assert found.agg(F.sum(F.length("offsets"))).first()[0] < 150_000
+
+
+def test_legs_keep_the_master_version_of_their_time(spark, scratch_dir):
+    """Master records land before, with and long after the legs they hold for."""
+    files = [[(p, o, t, k, event(k, o, deposit=(n, "qx1" if n % 3 else "b"))) for p, o, t, k, n in recs] for recs in _late_files()]
+    day, atm = 24 * HOUR, lambda zip_code: {"zip": zip_code, "city": "C"}
+    master = [[(0, 0, BASE - 6 * day, "ATM-QX1", atm("1"))],
+              [(0, 1, BASE + day, "ATM-QX1", atm("2")), (0, 5, BASE, "ATM-B", "[1]")],
+              [(1, 0, BASE - 3 * day, "ATM-QX1", None), (1, 1, BASE - 9 * day, "ATM-B", atm("3")), (0, 1, BASE + day, "ATM-QX1", atm("2"))],
+              [(1, 2, BASE - 2 * day, "ATM-QX1", atm("4")), (0, 2, BASE + day, "ATM-QX1", atm("5"))]]
+    source, late, out, ck = (os.path.join(scratch_dir, d) for d in ("source", "late", "out", "checkpoint"))
+
+    def start():
+        return flows.start_asof_enrichment(spark, source, late, out, ck, max_files_per_trigger=1)
+
+    _land(spark, master[:2], late)
+    parts = iter([master[2:]])
+
+    def start_grown():
+        if os.path.exists(ck):
+            _land(spark, next(parts), os.path.join(late, "more"))
+        return start()
+
+    _run_with_stop(spark, files, source, start_grown)
+    # once more, with master records alone
+    _land(spark, [[(2, 0, BASE - 4 * day, "ATM-B", atm("6"))]], os.path.join(late, "last"))
+    start().awaitTermination()
+
+    legs = ledger.atm_ledger(decode.decode_atm_events(_all(spark, files).dropDuplicates(["partition", "offset"])))
+    state = decode.decode_atm_state(_all(spark, [*master, [(2, 0, BASE - 4 * day, "ATM-B", atm("6"))]]).dropDuplicates(["partition", "offset"]))
+    want = enrich.enrich_transactions_asof(legs, tables.atm_master_history(state))
+    got = flows.read_asof_enrichment(spark, out)
+    assert got.columns == want.columns and _bag(got) == _bag(want)
+    assert len({r.city for r in want.collect()}) > 4
+    delivered = commits.read_output(spark, out, "enriched", flows.ENRICHED)
+    assert _bag(delivered.where("not correction"), "partition", "offset", "leg") == _bag(want, "partition", "offset", "leg")
+    assert delivered.where("correction").count() > 0
+
+
+def _spells(records, days, clock):
+    """Quiet spells by walking through each account's legs."""
+    found = Counter()
+    for account in {r[3] for r in records}:
+        legs = sorted((r[2], r[4]) for r in records if r[3] == account)
+        for n, (time, _) in enumerate(legs):
+            after = legs[n + 1][0] if n + 1 < len(legs) else None
+            if (after or clock) - time > days * 24 * HOUR:
+                found[account, ts(time), sum(a for _, a in legs[:n + 1]), after and ts(after), ((after or clock) - time) // (24 * HOUR)] += 1
+    return found
+
+
+def test_quiet_accounts_are_raised_cleared_and_corrected(spark, scratch_dir):
+    day = 24 * HOUR
+    files = [[(0, 0, BASE, "a", 5), (0, 1, BASE, "a", 6), (0, 2, BASE + day, "b", 7), (0, 3, BASE + day, "exact", 1)],
+             [(0, 4, BASE + 8 * day, "exact", 1), (0, 5, BASE + 8 * day, "c", 2)],       # a goes quiet without a record of its own
+             [(0, 6, BASE + 12 * day, "a", -3), (0, 7, BASE + 12 * day + 1, "c", 4)],    # a is cleared, b raised
+             [(1, 0, BASE + 5 * day, "a", 100), (1, 1, BASE + 2 * day, "b", 50), (0, 0, BASE, "a", 5)]]  # late legs and a copy
+    records = list({r[:2]: r for f in files for r in f}.values())
+    landed = [[(p, o, t, k, event(k, t, deposit=(n, "x")) if n > 0 else event(k, t, withdrawn=(n, "x"))) for p, o, t, k, n in f] for f in files]
+    landed.append([(0, 9, BASE + 30 * day, "a", "{cut off")])  # unreadable, yet it moves the clock
+    source, out, ck = (os.path.join(scratch_dir, d) for d in ("source", "out", "checkpoint"))
+    _run_with_stop(spark, landed, source, lambda: flows.start_dormancy(spark, source, out, ck, max_files_per_trigger=1))
+    got = flows.read_quiet_spells(spark, out)
+    assert _bag(got, "account", "last_leg", "saldo", "cleared_at", "idle_days") == _spells(records, 7, BASE + 30 * day)
+
+    changes = flows.read_dormancy_changes(spark, out).collect()
+    told = [(r.number, r.account, r.change) for r in sorted(changes, key=lambda r: (r.number, r.account, r.last_leg))]
+    assert told[:3] == [(1, "a", "raised"), (2, "a", "cleared"), (2, "b", "raised")]
+    assert (3, "a", "revoked") in told and (3, "b", "revoked") in told
+    last = {(r.account, r.last_leg): r for r in sorted(changes, key=lambda r: r.number)}
+    assert Counter((r.account, r.last_leg, r.saldo, r.cleared_at) for r in last.values() if r.change != "revoked") == \
+        _bag(got, "account", "last_leg", "saldo", "cleared_at")
+
+    _land(spark, [landed[0]], os.path.join(source, "again"))
+    with pytest.raises(Exception, match="started with 7 days"):
+        flows.start_dormancy(spark, source, out, ck, days=3).awaitTermination()
