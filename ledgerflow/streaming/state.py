@@ -1,9 +1,10 @@
-"""Per-key running totals kept in durable streaming state.
+"""Running totals per key kept in durable streaming state.
 
-``applyInPandasWithState`` hands each key's rows of a micro-batch to a Python function together
-with the key's stored total. The function sorts the rows by the stream's order, adds the running
-sum to the stored total, emits one row per input row and stores the new total. A key's rows are
-bounded by the micro-batch size (``maxFilesPerTrigger``), so even a hot key stays small per call.
+``applyInPandasWithState`` hands the rows of a micro-batch to a Python function together with the
+stored totals. Each call costs milliseconds, so keys are dealt by hash into a fixed number of groups
+and one call serves all keys of a group. The function sorts the rows by the stream's order, adds each
+key's running sum to its stored total, emits one row per input row and stores the new totals. A
+group's rows are bounded by the micro-batch size (``maxFilesPerTrigger``).
 Use the RocksDB state store provider on clusters so state lives on local disk, checkpointed.
 """
 
@@ -13,19 +14,26 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# Part of the state's layout: a checkpoint is only valid for the number it was started with.
+KEY_GROUPS = 1024
+
 
 def _running(key_col: str, order: list[str], change_col: str, out_col: str, columns: list[str]):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def step(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True)
         if rows.empty:
             return
-        start = int(state.get[0]) if state.exists else 0
+        totals = dict(state.get[0]) if state.exists else {}
         rows = rows.sort_values(order, kind="mergesort")
-        rows[out_col] = start + rows[change_col].fillna(0).astype("int64").cumsum()
-        state.update((int(rows[out_col].iloc[-1]),))
+        start = pd.Series([totals.get(key, 0) for key in rows[key_col]], index=rows.index, dtype="int64")
+        rows[out_col] = start + rows.groupby(key_col)[change_col].cumsum()
+        last = rows.drop_duplicates(key_col, keep="last")
+        totals.update(zip(last[key_col], last[out_col].tolist()))
+        state.update((totals,))
         yield rows[columns]
     return step
 
@@ -33,7 +41,10 @@ def _running(key_col: str, order: list[str], change_col: str, out_col: str, colu
 def running_total_stream(df: DataFrame, key: str, order: Sequence[str], change: str, out: str,
                          columns: Sequence[str], schema: T.StructType | str) -> DataFrame:
     """Emit ``columns`` (including ``out``, the key's running total of ``change``) for every row of
-    a streaming DataFrame, with the total kept in state across micro-batches."""
+    a streaming DataFrame, with the total kept in state across micro-batches. ``key`` is a string
+    that is never NULL; a NULL change counts as 0."""
     fn = _running(key, list(order), change, out, list(columns))
-    return df.groupBy(key).applyInPandasWithState(
-        fn, schema, "total long", "append", GroupStateTimeout.NoTimeout)
+    rows = df.withColumns({change: F.coalesce(F.col(change).cast("bigint"), F.lit(0).cast("bigint")),
+                           "_group": F.pmod(F.hash(key), F.lit(KEY_GROUPS))})
+    return rows.groupBy("_group").applyInPandasWithState(
+        fn, schema, "totals map<string, bigint>", "append", GroupStateTimeout.NoTimeout)

@@ -9,6 +9,7 @@ from collections import Counter
 from ledgerflow.operators import balances, decode, ledger, typed
 from ledgerflow.plans.outputs import committed_paths
 from ledgerflow.streaming import jobs as S
+from ledgerflow.streaming import state
 from tests.logs import event, log_df, typed_event
 
 HOUR = 3_600_000
@@ -234,3 +235,18 @@ def test_typed_events_that_land_days_late_all_count(spark, scratch_dir):
     final = got.groupBy("key").agg({"saldo": "max"})   # deposits only, so the last balance is the highest
     want = typed.typed_running_balance(decode.valid_typed_events(events)).groupBy("key").agg({"saldo": "max"})
     assert _counter(final, final.columns) == _counter(want, want.columns)
+
+
+def test_running_totals_of_many_keys_share_few_state_entries(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(state, "KEY_GROUPS", 4)
+    files = [[(0, f * 100 + i, BASE + f * HOUR + i, f"k{i % 40}", typed_event("x", i, deposit=(1 + i, "y"))) for i in range(80)]
+             for f in range(2)]
+    source, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    _land(spark, files, source)
+    query = S.start_typed_balances(spark, source, out, f"{out}-ck", max_files_per_trigger=1)
+    query.awaitTermination()
+    totals = next(o for o in query.lastProgress["stateOperators"] if "WithState" in o["operatorName"] or "flatMap" in o["operatorName"])
+    assert 0 < totals["numRowsTotal"] <= 4
+    want = typed.typed_running_balance(decode.valid_typed_events(_all(spark, files)))
+    cols = ["partition", "offset", "key", "id", "saldo"]
+    assert _counter(S.read_parquet_output(spark, out, S.TYPED_SCHEMA), cols) == _counter(want, cols)
