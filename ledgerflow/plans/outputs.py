@@ -93,12 +93,13 @@ def keyed_log(df: DataFrame, key: Column, value: Column, order: Sequence[str],
     written in one pass (for example one per branch).
     """
     split_by = list(split_by)
-    rows = df.select(*split_by, key_partition(key, partitions).alias("out_partition"),
-                     key.alias("key"), value.alias("value"),
-                     *[c for c in dict.fromkeys(list(carry) + list(order)) if c not in split_by])
     n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = [*split_by, "out_partition", *order]
-    return rows.repartitionByRange(n, *ranged).sortWithinPartitions(*ranged)
+    rows = (df.withColumn("out_partition", key_partition(key, partitions))
+            .repartitionByRange(n, *ranged).sortWithinPartitions(*ranged))
+    # the value repeats other columns as text, so it is made by the writers and not shuffled
+    return rows.select(*split_by, "out_partition", key.alias("key"), value.alias("value"),
+                       *[c for c in dict.fromkeys(list(carry) + list(order)) if c not in split_by])
 
 
 def write_keyed_log(spark: SparkSession, df: DataFrame, dataset_dir: str, key: Column,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import tables
 from ledgerflow.operators.decode import decode_atm_state
 from ledgerflow.plans import batch, inputs, jobs
-from ledgerflow.plans.outputs import committed_paths, latest_version, read_committed
+from ledgerflow.plans.outputs import committed_paths, keyed_log, latest_version, read_committed
 from ledgerflow.sources.logs import read_log
 from tests.logs import event, log_df
 
@@ -150,3 +150,11 @@ def test_outputs_follow_a_log_that_grows(spark, scratch_dir):
             assert [r.saldo for r in job(spark, tables, folder).collect()] == [saldo]
     attempts = [f for f in os.listdir(f"{out}/sql_event_flow/ledger") if f.startswith("attempt-")]
     assert len(attempts) == 3   # one for each state of the log, none for the runs that changed nothing
+
+
+def test_values_of_a_keyed_log_are_not_shuffled(spark):
+    rows = spark.range(20).selectExpr("cast(id % 3 as string) as key", "id as n")
+    log = keyed_log(rows, F.col("key"), F.concat_ws("-", "key", "n"), order=["n"], partitions=2)
+    plan = log._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("concat_ws") < plan.index("RepartitionByExpression")
+    assert {(r.key, r.value) for r in log.collect()} == {(str(i % 3), f"{i % 3}-{i}") for i in range(20)}
