@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ledgerflow.operators import decode
 from ledgerflow.operators.joins import sized_broadcast
 from ledgerflow.plans import batch
 from ledgerflow.sources.logs import read_log, spread_records
@@ -16,6 +17,12 @@ def test_json_parsed_once_per_record(spark, sf01):
     assert plan.count("from_json(") == 1
 
 
+def test_typed_records_are_checked_once(spark, sf01):
+    plan = _plan(decode.validate_typed_events(read_log(spark, sf01, "typed_event_log")).filter("valid"))
+    assert plan.count("jsonObjectKeys(") == 1
+    assert plan.count("from_json(") == 1
+
+
 def test_bounds_reach_the_scan(spark, sf01):
     assert "LessThan(offset,1000)" in _plan(batch.replay_log_range(spark, sf01))
     assert "LessThanOrEqual(record_time" in _plan(batch.account_balance_asof(spark, sf01))
