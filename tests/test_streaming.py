@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from pathlib import Path
 
 from ledgerflow.operators import balances, decode, ledger, typed
 from ledgerflow.plans.outputs import committed_paths
@@ -250,3 +251,10 @@ def test_running_totals_of_many_keys_share_few_state_entries(spark, scratch_dir,
     want = typed.typed_running_balance(decode.valid_typed_events(_all(spark, files)))
     cols = ["partition", "offset", "key", "id", "saldo"]
     assert _counter(S.read_parquet_output(spark, out, S.TYPED_SCHEMA), cols) == _counter(want, cols)
+
+
+def test_commits_store_what_changed_in_the_state(spark, scratch_dir):
+    source, checkpoint = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "ck")
+    _land(spark, _atm_files(), source)
+    S.start_ledger_sink(spark, source, os.path.join(scratch_dir, "out"), checkpoint, max_files_per_trigger=1).awaitTermination()
+    assert list(Path(checkpoint, "state").rglob("*.changelog"))
