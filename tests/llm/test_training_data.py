@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -200,6 +201,22 @@ def test_pieces_match_the_library_and_cover_the_text(docs):
         assert coder.decode(np.frombuffer(coder.encode(text), "<u4")) == library.decode(library.encode(text))
 
 
+def test_texts_are_segmented_together(monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+
+    calls, library = [], SentencePieceProcessor(model_proto=pieces.read_model())
+    coder = pieces.PieceEncoder(pieces.read_model())
+    segment = coder.model.encode
+    monkeypatch.setattr(coder, "model", type("Model", (), {"encode": lambda self, x, **options: calls.append(x) or segment(x, **options)})())
+    monkeypatch.setattr(pieces, "encoder", lambda model: coder)
+    rng = random.Random(3)
+    texts = [None, "", "a ", "a  ", "  ", *("".join(rng.choices(["a", "b", "é", "🙂", " ", pieces.MARK, "\n"], k=rng.randint(1, 40))) for _ in range(500))]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    found = [ids for part in pieces.encode_batches(iter([batch]), b"") for ids in part.column("ids").to_pylist()]
+    assert found == library.encode([t or "" for t in texts], add_bos=True, add_eos=True)
+    assert len(calls) == 1
+
+
 def test_digests_cover_ids_text_and_spans(spark, scratch_dir):
     from sentencepiece import SentencePieceProcessor
 
