@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 # Part of the state's layout: a checkpoint is only valid for the number it was started with.
-KEY_GROUPS = 1024
+KEY_GROUPS = 128
 
 
 def _running(key_col: str, order: list[str], change_col: str, out_col: str, columns: list[str]):
@@ -28,13 +29,16 @@ def _running(key_col: str, order: list[str], change_col: str, out_col: str, colu
         if rows.empty:
             return
         totals = dict(state.get[0]) if state.exists else {}
-        rows = rows.sort_values(order, kind="mergesort")
-        start = pd.Series([totals.get(key, 0) for key in rows[key_col]], index=rows.index, dtype="int64")
-        rows[out_col] = start + rows.groupby(key_col)[change_col].cumsum()
-        last = rows.drop_duplicates(key_col, keep="last")
-        totals.update(zip(last[key_col], last[out_col].tolist()))
+        codes, keys = pd.factorize(rows[key_col])
+        # rows by key, each key's in stream order; one sum runs over all of them and is shifted for each key
+        places = np.lexsort([*(rows[c].to_numpy() for c in reversed(order)), codes])
+        sums = rows[change_col].to_numpy(np.int64)[places].cumsum()
+        last = np.flatnonzero(np.diff(codes[places], append=-1))
+        start = np.array([totals.get(key, 0) for key in keys], np.int64)
+        sums += np.repeat(start - np.append(0, sums[last[:-1]]), np.diff(last, prepend=-1))
+        totals.update(zip(keys, sums[last].tolist()))
         state.update((totals,))
-        yield rows[columns]
+        yield rows.take(places).assign(**{out_col: sums})[columns]
     return step
 
 

@@ -253,6 +253,17 @@ def test_running_totals_of_many_keys_share_few_state_entries(spark, scratch_dir,
     assert _counter(S.read_parquet_output(spark, out, S.TYPED_SCHEMA), cols) == _counter(want, cols)
 
 
+def test_small_micro_batches_with_many_keys_take_few_calls(spark, scratch_dir):
+    records = [(0, i, BASE + i, f"k{i}", typed_event("x", i, deposit=(1 + i, "y"))) for i in range(600)]
+    source, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    _land(spark, [records], source)
+    query = S.start_typed_balances(spark, source, out, f"{out}-ck")
+    query.awaitTermination()
+    totals = next(o for o in query.recentProgress[0]["stateOperators"] if "WithState" in o["operatorName"])
+    assert totals["numRowsUpdated"] <= 128
+    assert {(r.key, r.saldo) for r in S.read_parquet_output(spark, out, S.TYPED_SCHEMA).collect()} == {(f"k{i}", 1 + i) for i in range(600)}
+
+
 def test_commits_store_what_changed_in_the_state(spark, scratch_dir):
     source, checkpoint = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "ck")
     _land(spark, _atm_files(), source)
