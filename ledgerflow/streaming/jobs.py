@@ -42,9 +42,23 @@ LEDGER_SCHEMA = ("partition int, offset bigint, leg int, record_time timestamp,
                  "account string, timestamp bigint, amount bigint, atm string, transaction string")
 
 
-def _start(writer, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
-    return (writer.option("checkpointLocation", checkpoint_dir)
-            .trigger(**(trigger or AVAILABLE_NOW)).start())
+# Each state partition costs a fraction of a second in every micro-batch, however few rows it gets.
+STATE_PARTITIONS_PER_CORE = 3
+
+
+def _start(spark: SparkSession, writer, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
+    """Start a query whose state has a few partitions for each core, or the session's number if that is less.
+
+    The number is fixed by the checkpoint, so a restart keeps it. The session's own setting stays."""
+    setting = "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting)
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set(setting, str(min(int(partitions), STATE_PARTITIONS_PER_CORE * cores)))
+    try:
+        return (writer.option("checkpointLocation", checkpoint_dir)
+                .trigger(**(trigger or AVAILABLE_NOW)).start())
+    finally:
+        spark.conf.set(setting, partitions)
 
 
 def ledger_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
@@ -85,7 +99,7 @@ def start_ledger_sink(spark: SparkSession, source_dir: str, out_dir: str, checkp
     """Append the ledger derived from the event stream to a Parquet ledger output."""
     legs = ledger_stream(spark, source_dir, max_files_per_trigger).select(*ledger.LEDGER_COLUMNS)
     writer = legs.writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    return _start(writer, checkpoint_dir, trigger)
+    return _start(spark, writer, checkpoint_dir, trigger)
 
 
 def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -102,7 +116,7 @@ def start_changes_limit(spark: SparkSession, source_dir: str, out_dir: str, chec
     until ``stop_when_delivered`` ends it."""
     legs = ledger_stream(spark, source_dir, max_files_per_trigger).select(*ledger.LEDGER_COLUMNS)
     writer = legs.limit(limit).writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    return _start(writer, checkpoint_dir, trigger)
+    return _start(spark, writer, checkpoint_dir, trigger)
 
 
 def stop_when_delivered(query: StreamingQuery, spark: SparkSession, out_dir: str, rows: int,
@@ -158,7 +172,7 @@ def start_balance_table(spark: SparkSession, source_dir: str, table_dir: str, ch
                      _batch_folder(f"{table_dir}/changelog", batch_id))
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write_changes)
-    return _start(writer, checkpoint_dir, trigger)
+    return _start(spark, writer, checkpoint_dir, trigger)
 
 
 def _batch_of(path: str) -> int:
@@ -220,7 +234,7 @@ def start_account_subscription(spark: SparkSession, source_dir: str, out_dir: st
                                 ["partition", "offset", "leg", "account", "saldo"],
                                 SUBSCRIPTION_SCHEMA)
     writer = rows.writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    return _start(writer, checkpoint_dir, trigger)
+    return _start(spark, writer, checkpoint_dir, trigger)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -243,7 +257,7 @@ def start_typed_balances(spark: SparkSession, source_dir: str, out_dir: str, che
     rows = running_total_stream(accepted, "key", LOG_ORDER, "change", "saldo",
                                 ["partition", "offset", "key", "id", "saldo"], TYPED_SCHEMA)
     writer = rows.writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    return _start(writer, checkpoint_dir, trigger)
+    return _start(spark, writer, checkpoint_dir, trigger)
 
 
 def read_parquet_output(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
@@ -297,7 +311,7 @@ def start_typed_balances_with_feedback(spark: SparkSession, source_dir: str, sta
         commit_version(s, table_dir, updated, [str(batch_id)])
 
     writer = accepted.writeStream.foreachBatch(apply_batch)
-    return _start(writer, checkpoint_dir, trigger)
+    return _start(spark, writer, checkpoint_dir, trigger)
 
 
 def read_feedback_balances(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -343,7 +357,7 @@ def start_velocity_alerts(spark: SparkSession, source_dir: str, alerts_dir: str,
                      _batch_folder(alerts_dir, batch_id))
 
     writer = alerts.writeStream.outputMode("update").foreachBatch(write_alerts)
-    return _start(writer, checkpoint_dir, trigger)
+    return _start(spark, writer, checkpoint_dir, trigger)
 
 
 def read_velocity_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
@@ -376,7 +390,7 @@ def start_enriched_ledger(spark: SparkSession, source_dir: str, master_log_reade
         _write_batch(enrich.enrich_transactions(batch, master), _batch_folder(out_dir, batch_id))
 
     writer = legs.writeStream.foreachBatch(enrich_batch)
-    return _start(writer, checkpoint_dir, trigger)
+    return _start(spark, writer, checkpoint_dir, trigger)
 
 
 def read_enriched_ledger(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -269,3 +269,17 @@ def test_commits_store_what_changed_in_the_state(spark, scratch_dir):
     _land(spark, _atm_files(), source)
     S.start_ledger_sink(spark, source, os.path.join(scratch_dir, "out"), checkpoint, max_files_per_trigger=1).awaitTermination()
     assert list(Path(checkpoint, "state").rglob("*.changelog"))
+
+
+def test_state_has_few_partitions_for_each_core(spark, scratch_dir):
+    source, out, ck = (os.path.join(scratch_dir, d) for d in ("src", "out", "ck"))
+    _land(spark, _atm_files()[:1], source)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        S.start_ledger_sink(spark, source, out, ck).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = [f for f in os.listdir(os.path.join(ck, "state", "0")) if f.isdigit()]
+    assert len(stores) == S.STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
